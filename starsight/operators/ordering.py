@@ -56,3 +56,32 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], value: str,
     return joined.withColumn(position, (F.col("_off_n") + F.col("_lpos")).cast("bigint")) \
         .withColumn(cumulative, cum) \
         .drop("_slice", "_lpos", "_lsum", "_off_n", "_off_s")
+
+
+def exact_median(df: DataFrame, value: str, group: Sequence[str] = (),
+                 partitions: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per ``group``: the middle value, or the mean of the two middle
+    values for an even count. NULL values are ignored; returns ``group``, ``n`` and ``median``.
+
+    The values are first reduced to a histogram (one row per group and distinct value, with
+    partial aggregation), which is then accumulated in value order by :func:`ordered_prefix`.
+    The two middle ranks, ``(n + 1) div 2`` and ``n div 2 + 1``, fall in the histogram rows
+    whose cumulative count range covers them. No group is ever held by one task.
+    """
+    hist = (df.where(F.col(value).isNotNull()).groupBy(*group, value)
+            .agg(F.count(F.lit(1)).alias("_c")))
+    acc = ordered_prefix(hist, [F.col(value).asc()], "_c", group=group,
+                         partitions=partitions, cumulative="_cum")
+    if group:
+        totals = hist.groupBy(*group).agg(F.sum("_c").alias("n"))
+        acc = acc.join(totals, list(group), "inner")
+    else:
+        acc = acc.withColumn("n", hist.agg(F.sum("_c")).scalar())
+    lo = F.floor((F.col("n") + 1) / 2)
+    hi = F.floor(F.col("n") / 2) + 1
+    start = F.col("_cum") - F.col("_c")
+    covers_lo = (start < lo) & (lo <= F.col("_cum"))
+    covers_hi = (start < hi) & (hi <= F.col("_cum"))
+    v = F.col(value).cast("double")
+    return acc.groupBy(*group, "n").agg(
+        ((F.max(F.when(covers_lo, v)) + F.max(F.when(covers_hi, v))) / 2).alias("median"))
