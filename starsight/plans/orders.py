@@ -107,3 +107,38 @@ def copurchase_product_rank(sales: DataFrame, damping: float = 0.85,
     placed = ordered_prefix(out.withColumn("_one", F.lit(1)),
                             [F.desc("rank"), F.asc("product_key")], "_one")
     return placed.select("product_key", "rank", "degree", "position")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+ORDER_SUMMARY_SQL = """
+SELECT order_number, count(*) AS line_count, count(DISTINCT product_key) AS distinct_products,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(sales_amount) AS BIGINT) AS order_value,
+       min(customer_key) AS customer_key, min(order_date) AS order_date
+FROM fact_sales WHERE order_number IS NOT NULL GROUP BY 1
+"""
+
+MEDIAN_ORDER_VALUE_BY_YEAR_SQL = f"""
+WITH o AS ({ORDER_SUMMARY_SQL})
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS orders,
+       CAST(median(order_value) AS DOUBLE) AS median_order_value,
+       avg(order_value) AS mean_order_value, max(order_value) AS max_order_value
+FROM o WHERE order_date IS NOT NULL AND order_value IS NOT NULL GROUP BY 1
+"""
+
+MARKET_BASKET_PAIRS_SQL = """
+WITH b AS (
+  SELECT DISTINCT order_number, product_key FROM fact_sales
+  WHERE order_number IS NOT NULL AND product_key IS NOT NULL),
+n AS (SELECT count(DISTINCT order_number) AS n FROM b),
+c AS (SELECT product_key, count(*) AS k FROM b GROUP BY 1),
+p AS (
+  SELECT x.product_key AS product_a, y.product_key AS product_b, count(*) AS together
+  FROM b x JOIN b y ON x.order_number = y.order_number AND x.product_key < y.product_key
+  GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT product_a, product_b, together, together / n.n AS support,
+       together / ca.k AS confidence_ab, together / cb.k AS confidence_ba,
+       together * n.n / (ca.k * cb.k) AS lift
+FROM p, n, c ca, c cb WHERE ca.product_key = product_a AND cb.product_key = product_b
+"""

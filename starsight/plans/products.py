@@ -291,3 +291,173 @@ def product_lifecycle(sales: DataFrame, products: DataFrame) -> DataFrame:
         "lifetime_sales",
         F.datediff("first_sale", "start_date").alias("days_to_first_sale"),
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+# Exact hundredths of a percent, rounded half away from zero, from integer arithmetic.
+_HUNDREDTHS_SQL = """CASE WHEN {part} IS NOT NULL AND {whole} <> 0 THEN
+    sign({part} * {whole}) * ((abs(CAST({part} AS HUGEINT)) * 20000 + abs({whole}))
+                              // (2 * abs(CAST({whole} AS HUGEINT)))) END"""
+
+
+def _percent_sql(part: str, whole: str) -> str:
+    h = _HUNDREDTHS_SQL.format(part=f"({part})", whole=f"({whole})")
+    return f"CAST(CAST({h} AS DECIMAL(38, 0)) / 100 AS DECIMAL(38, 2))"
+
+
+PRODUCT_YEARLY_PERFORMANCE_SQL = """
+WITH y AS (
+  SELECT strftime(date_trunc('year', f.order_date), '%Y') AS order_year, p.product_name,
+         CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL GROUP BY 1, 2),
+w AS (
+  SELECT *, CAST(avg(total_sales) OVER (PARTITION BY product_name) AS DOUBLE) AS avg_sales,
+         lag(total_sales) OVER (PARTITION BY product_name ORDER BY order_year) AS py_sales
+  FROM y)
+SELECT order_year, product_name, total_sales, avg_sales, total_sales - avg_sales AS diff_avg,
+       CASE WHEN total_sales - avg_sales > 0 THEN 'above AVG'
+            WHEN total_sales - avg_sales < 0 THEN 'below AVG' ELSE 'AVG' END AS avg_change,
+       py_sales, total_sales - py_sales AS diff_py_sales,
+       CASE WHEN total_sales - py_sales > 0 THEN 'increase'
+            WHEN total_sales - py_sales < 0 THEN 'decrease'
+            ELSE 'same as last year' END AS py_change
+FROM w ORDER BY product_name NULLS LAST, order_year
+"""
+
+CATEGORY_CONTRIBUTION_SQL = f"""
+WITH c AS (
+  SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1),
+t AS (SELECT *, CAST(sum(total_sales) OVER () AS BIGINT) AS overall_sales FROM c)
+SELECT category, total_sales, overall_sales,
+       coalesce(CAST({_percent_sql('total_sales', 'overall_sales')} AS VARCHAR), '') || '%'
+         AS percentage_of_total
+FROM t
+"""
+
+PRODUCT_COST_BANDS_SQL = """
+SELECT CASE WHEN cost < 100 THEN 'Below 100' WHEN cost BETWEEN 100 AND 500 THEN '100-500'
+            WHEN cost BETWEEN 500 AND 1000 THEN '500-1000' ELSE 'Above 1000' END AS cost_range,
+       count(product_key) AS total_products
+FROM dim_products GROUP BY 1 ORDER BY 2 DESC
+"""
+
+SUBCATEGORY_CONTRIBUTION_SQL = f"""
+WITH s AS (
+  SELECT p.category, p.subcategory, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1, 2),
+t AS (SELECT *, CAST(sum(total_sales) OVER (PARTITION BY category) AS BIGINT) AS category_sales
+      FROM s)
+SELECT category, subcategory, total_sales, category_sales,
+       {_percent_sql('total_sales', 'category_sales')} AS share_of_category
+FROM t
+"""
+
+PRODUCT_LINE_CONTRIBUTION_SQL = f"""
+WITH s AS (
+  SELECT p.product_line, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1),
+t AS (SELECT *, CAST(sum(total_sales) OVER () AS BIGINT) AS overall_sales FROM s)
+SELECT product_line, total_sales, overall_sales,
+       {_percent_sql('total_sales', 'overall_sales')} AS share_pct
+FROM t
+"""
+
+COST_BAND_REVENUE_SQL = """
+SELECT CASE WHEN p.product_key IS NULL THEN NULL
+            WHEN p.cost < 100 THEN 'Below 100' WHEN p.cost BETWEEN 100 AND 500 THEN '100-500'
+            WHEN p.cost BETWEEN 500 AND 1000 THEN '500-1000' ELSE 'Above 1000' END AS cost_range,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       count(DISTINCT f.product_key) AS products_sold
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1
+"""
+
+CATEGORY_SUBCATEGORY_ROLLUP_SQL = """
+SELECT CASE grouping(p.category, p.subcategory) WHEN 0 THEN 'subcategory'
+            WHEN 1 THEN 'category' ELSE 'all' END AS level,
+       p.category, p.subcategory,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity, count(*) AS line_count
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY ROLLUP (p.category, p.subcategory)
+"""
+
+CATEGORY_MONTHLY_TREND_SQL = """
+WITH m AS (
+  SELECT p.category, date_trunc('month', f.order_date) AS m,
+         sum(f.sales_amount) AS t, sum(f.quantity) AS q
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
+SELECT category, strftime(m, '%Y-%m-%d') AS order_month, CAST(t AS BIGINT) AS total_sales,
+       CAST(q AS BIGINT) AS total_quantity,
+       CAST(sum(t) OVER (PARTITION BY category ORDER BY m) AS BIGINT) AS running_sales
+FROM m
+"""
+
+CATEGORY_YOY_GROWTH_SQL = f"""
+WITH y AS (
+  SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year,
+         CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL GROUP BY 1, 2),
+j AS (
+  SELECT a.*, b.total_sales AS prev_year_sales
+  FROM y a LEFT JOIN y b
+    ON a.category IS NOT DISTINCT FROM b.category AND b.order_year = a.order_year - 1)
+SELECT category, order_year, total_sales, prev_year_sales,
+       {_percent_sql('total_sales - prev_year_sales', 'prev_year_sales')} AS growth_pct
+FROM j
+"""
+
+PRODUCT_MONTHLY_RUNNING_SALES_SQL = """
+WITH m AS (
+  SELECT product_key, date_trunc('month', order_date) AS m, sum(sales_amount) AS t,
+         sum(quantity) AS q
+  FROM fact_sales WHERE order_date IS NOT NULL AND product_key IS NOT NULL GROUP BY 1, 2)
+SELECT product_key, strftime(m, '%Y-%m-%d') AS order_month, CAST(t AS BIGINT) AS total_sales,
+       CAST(q AS BIGINT) AS total_quantity,
+       CAST(sum(t) OVER (PARTITION BY product_key ORDER BY m) AS BIGINT) AS running_sales
+FROM m
+"""
+
+TOP_PRODUCTS_BY_YEAR_SQL = """
+WITH t AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS order_year, product_key,
+         CAST(sum(sales_amount) AS BIGINT) AS total_sales
+  FROM fact_sales WHERE order_date IS NOT NULL AND product_key IS NOT NULL GROUP BY 1, 2
+  HAVING sum(sales_amount) IS NOT NULL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY order_year ORDER BY total_sales DESC)
+                     AS INTEGER) AS rank FROM t)
+SELECT order_year, rank, product_key, total_sales FROM r WHERE rank <= 10
+"""
+
+PARETO_PRODUCTS_SQL = """
+WITH t AS (
+  SELECT product_key, CAST(sum(sales_amount) AS BIGINT) AS total_sales
+  FROM fact_sales WHERE product_key IS NOT NULL AND sales_amount IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT *, row_number() OVER (ORDER BY total_sales DESC, product_key) AS position,
+         CAST(sum(total_sales) OVER (ORDER BY total_sales DESC, product_key
+              ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cumulative_sales,
+         sum(total_sales) OVER () AS overall
+  FROM t)
+SELECT product_key, total_sales, position, cumulative_sales,
+       cumulative_sales / overall AS cumulative_share,
+       (cumulative_sales - total_sales) / overall < 0.8 AS in_core
+FROM r
+"""
+
+PRODUCT_LIFECYCLE_SQL = """
+WITH s AS (
+  SELECT product_key, min(order_date) AS first_sale, max(order_date) AS last_sale,
+         count(DISTINCT date_trunc('month', order_date)) AS active_months,
+         CAST(sum(sales_amount) AS BIGINT) AS lifetime_sales
+  FROM fact_sales WHERE product_key IS NOT NULL GROUP BY 1),
+p AS (SELECT product_key, min(start_date) AS start_date FROM dim_products GROUP BY 1)
+SELECT s.product_key, p.start_date, first_sale, last_sale, active_months, lifetime_sales,
+       CAST(first_sale - p.start_date AS INTEGER) AS days_to_first_sale
+FROM s LEFT JOIN p ON s.product_key = p.product_key
+"""

@@ -141,3 +141,86 @@ def sales_quality_summary(sales: DataFrame, products: DataFrame,
     out = reduce(DataFrame.unionByName, long)
     order = F.array_position(F.array(*[F.lit(c) for c in QUALITY_CHECKS]), F.col("check_name"))
     return out.orderBy(order).select("check_name", "flagged_rows")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+ORPHAN_SALES_PRODUCTS_SQL = """
+SELECT product_key, count(*) AS line_count, CAST(sum(sales_amount) AS BIGINT) AS total_sales
+FROM fact_sales f
+WHERE product_key IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_key = f.product_key)
+GROUP BY 1
+"""
+
+ORPHAN_SALES_CUSTOMERS_SQL = """
+SELECT customer_key, count(*) AS line_count, count(DISTINCT order_number) AS order_count,
+       CAST(sum(sales_amount) AS BIGINT) AS total_sales
+FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_key = f.customer_key)
+GROUP BY 1
+"""
+
+DUPLICATE_SALES_ROWS_SQL = """
+SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date,
+       sales_amount, quantity, price, count(*) AS copies
+FROM fact_sales GROUP BY ALL HAVING count(*) > 1
+"""
+
+DUPLICATE_DIMENSION_KEYS_SQL = """
+WITH cc AS (SELECT customer_key, count(*) AS k FROM (SELECT DISTINCT * FROM dim_customers)
+       GROUP BY 1),
+p AS (SELECT product_key, count(*) AS n FROM dim_products GROUP BY 1),
+pp AS (SELECT product_key, count(*) AS k FROM (SELECT DISTINCT * FROM dim_products)
+       GROUP BY 1)
+SELECT 'dim_customers' AS table_name, c.customer_key AS key_value, c.n AS row_count,
+       cc.k AS versions
+FROM (SELECT customer_key, count(*) AS n FROM dim_customers GROUP BY 1) c
+JOIN cc USING (customer_key) WHERE c.n > 1
+UNION ALL
+SELECT 'dim_products', p.product_key, p.n, pp.k
+FROM p JOIN pp USING (product_key) WHERE p.n > 1
+"""
+
+CUSTOMERS_WITHOUT_SALES_SQL = """
+SELECT customer_key, max(create_date) AS create_date FROM dim_customers c
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.customer_key = c.customer_key)
+GROUP BY 1
+"""
+
+PRODUCTS_NEVER_SOLD_SQL = """
+SELECT product_key, min(start_date) AS start_date FROM dim_products p
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.product_key = p.product_key)
+GROUP BY 1
+"""
+
+AMOUNT_PRICE_MISMATCH_SQL = """
+SELECT order_number, product_key, sales_amount, quantity, price,
+       CAST(quantity AS BIGINT) * price AS expected_amount,
+       sales_amount - CAST(quantity AS BIGINT) * price AS difference
+FROM fact_sales
+WHERE sales_amount IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+  AND sales_amount <> CAST(quantity AS BIGINT) * price
+"""
+
+SALES_QUALITY_SUMMARY_SQL = """
+WITH f AS (SELECT * FROM fact_sales),
+v AS (
+  SELECT
+    count(*) FILTER (WHERE order_date IS NULL) AS null_order_date,
+    count(*) FILTER (WHERE customer_key IS NULL) AS null_customer_key,
+    count(*) FILTER (WHERE customer_key IS NOT NULL AND customer_key NOT IN
+                     (SELECT customer_key FROM dim_customers)) AS orphan_customer_key,
+    count(*) FILTER (WHERE product_key IS NOT NULL AND product_key NOT IN
+                     (SELECT product_key FROM dim_products)) AS orphan_product_key,
+    count(*) FILTER (WHERE sales_amount IS NULL) AS null_sales_amount,
+    count(*) FILTER (WHERE sales_amount IS NOT NULL AND quantity IS NOT NULL
+                     AND price IS NOT NULL
+                     AND sales_amount <> CAST(quantity AS BIGINT) * price) AS amount_mismatch,
+    count(*) FILTER (WHERE sales_amount < 0) AS negative_amount,
+    count(*) FILTER (WHERE shipping_date < order_date) AS ship_before_order,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM fact_sales)) AS repeated_rows,
+    count(*) AS total_rows
+  FROM f)
+UNPIVOT v ON COLUMNS(*) INTO NAME check_name VALUE flagged_rows
+"""

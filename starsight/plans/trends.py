@@ -250,3 +250,135 @@ def shipping_performance(sales: DataFrame) -> DataFrame:
         F.count(F.when(late, 1)).alias("late_lines"),
     )
     return g.withColumn("late_share", F.col("late_lines") / F.col("shipped_lines"))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+_PERIOD_MEASURES_SQL = """
+    CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+    CAST(count(DISTINCT customer_key) AS BIGINT) AS total_customers,
+    CAST(sum(quantity) AS BIGINT) AS total_quantity"""
+
+SALES_BY_YEAR_SQL = f"""
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, {_PERIOD_MEASURES_SQL}
+FROM fact_sales WHERE order_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+SALES_BY_YEAR_MONTH_SQL = f"""
+SELECT CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(month(order_date) AS INTEGER) AS order_month, {_PERIOD_MEASURES_SQL}
+FROM fact_sales WHERE order_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+SALES_BY_MONTH_START_SQL = f"""
+SELECT strftime(date_trunc('month', order_date), '%Y-%m-%d') AS order_month,
+       {_PERIOD_MEASURES_SQL}
+FROM fact_sales WHERE order_date IS NOT NULL
+GROUP BY date_trunc('month', order_date) ORDER BY date_trunc('month', order_date)
+"""
+
+SALES_BY_MONTH_NAME_SQL = f"""
+SELECT strftime(date_trunc('month', order_date), '%Y-%b') AS order_month,
+       {_PERIOD_MEASURES_SQL}
+FROM fact_sales WHERE order_date IS NOT NULL
+GROUP BY date_trunc('month', order_date) ORDER BY date_trunc('month', order_date)
+"""
+
+MONTHLY_RUNNING_SALES_SQL = """
+WITH m AS (
+  SELECT date_trunc('month', order_date) AS m, sum(sales_amount) AS t
+  FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT strftime(m, '%Y-%m-%d') AS order_month, CAST(t AS BIGINT) AS total_sales,
+       CAST(sum(t) OVER (ORDER BY m) AS BIGINT) AS running_total_sales
+FROM m
+"""
+
+YEARLY_RUNNING_SALES_SQL = """
+WITH y AS (
+  SELECT date_trunc('year', order_date) AS y, sum(sales_amount) AS t
+  FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT strftime(y, '%Y-%m-%d') AS order_date, CAST(t AS BIGINT) AS total_sales,
+       CAST(sum(t) OVER (ORDER BY y) AS BIGINT) AS running_total
+FROM y
+"""
+
+YEARLY_RUNNING_SALES_AND_PRICE_SQL = """
+WITH y AS (
+  SELECT date_trunc('year', order_date) AS y, sum(sales_amount) AS t,
+         CAST(sum(price) AS DOUBLE) / count(price) AS p
+  FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT strftime(y, '%Y-%m-%d') AS order_date, CAST(t AS BIGINT) AS total_sales,
+       CAST(sum(t) OVER (ORDER BY y) AS BIGINT) AS running_total,
+       CAST(round(avg(p) OVER (ORDER BY y), 2) AS DECIMAL(38, 2)) AS avg_running_total
+FROM y
+"""
+
+MONTHLY_SALES_ROLLUP_SQL = f"""
+SELECT CASE grouping(order_year, order_month) WHEN 0 THEN 'month' WHEN 1 THEN 'year'
+            ELSE 'all' END AS level,
+       order_year, order_month, {_PERIOD_MEASURES_SQL}
+FROM (SELECT *, CAST(year(order_date) AS INTEGER) AS order_year,
+             CAST(month(order_date) AS INTEGER) AS order_month
+      FROM fact_sales WHERE order_date IS NOT NULL)
+GROUP BY ROLLUP (order_year, order_month)
+"""
+
+MOVING_AVERAGE_SALES_3M_SQL = """
+WITH m AS (
+  SELECT date_trunc('month', order_date)::DATE AS m, sum(sales_amount) AS t
+  FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1),
+cal AS (
+  SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS m FROM m),
+full_ AS (SELECT cal.m, CAST(coalesce(t, 0) AS BIGINT) AS t FROM cal LEFT JOIN m USING (m))
+SELECT strftime(m, '%Y-%m-%d') AS order_month, t AS total_sales,
+       avg(t) OVER (ORDER BY m ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_3m
+FROM full_
+"""
+
+DAILY_SALES_SQL = """
+SELECT order_date, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+       count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers,
+       count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+SALES_ANOMALY_DAYS_SQL = """
+WITH d AS (
+  SELECT order_date AS d, sum(sales_amount) AS t
+  FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1),
+cal AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS d FROM d),
+full_ AS (SELECT cal.d, CAST(coalesce(t, 0) AS BIGINT) AS t FROM cal LEFT JOIN d USING (d)),
+s AS (
+  SELECT d, t,
+         count(t) OVER w AS n, avg(t) OVER w AS mu, stddev_pop(t) OVER w AS sd
+  FROM full_ WINDOW w AS (ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT d AS order_date, t AS total_sales, mu AS baseline_mean, sd AS baseline_std,
+       (t - mu) / sd AS z_score
+FROM s WHERE n = 28 AND sd > 0 AND abs((t - mu) / sd) > 3
+"""
+
+RETURNS_BY_MONTH_SQL = """
+SELECT strftime(date_trunc('month', order_date), '%Y-%m-%d') AS order_month,
+       count(*) FILTER (WHERE sales_amount < 0) AS return_lines,
+       CAST(coalesce(-sum(sales_amount) FILTER (WHERE sales_amount < 0), 0) AS BIGINT)
+         AS returned_amount,
+       CAST(coalesce(sum(sales_amount) FILTER (WHERE sales_amount > 0), 0) AS BIGINT)
+         AS gross_sales,
+       CASE WHEN coalesce(sum(sales_amount) FILTER (WHERE sales_amount > 0), 0) <> 0
+            THEN CAST(coalesce(-sum(sales_amount) FILTER (WHERE sales_amount < 0), 0) AS DOUBLE)
+                 / sum(sales_amount) FILTER (WHERE sales_amount > 0) END AS return_rate
+FROM fact_sales WHERE order_date IS NOT NULL
+GROUP BY date_trunc('month', order_date)
+"""
+
+SHIPPING_PERFORMANCE_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS shipped_lines,
+       avg(shipping_date - order_date) AS avg_days_to_ship,
+       CAST(max(shipping_date - order_date) AS INTEGER) AS max_days_to_ship,
+       count(*) FILTER (WHERE due_date IS NOT NULL AND shipping_date > due_date) AS late_lines,
+       count(*) FILTER (WHERE due_date IS NOT NULL AND shipping_date > due_date)
+         / count(*) AS late_share
+FROM fact_sales WHERE order_date IS NOT NULL AND shipping_date IS NOT NULL GROUP BY 1
+"""

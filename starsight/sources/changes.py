@@ -41,8 +41,7 @@ def merge_changes(customers: DataFrame, last: DataFrame) -> DataFrame:
     the latest create date. Keys without changes keep all their rows.
     """
     ids = customers.groupBy("customer_key").agg(
-        F.max_by(F.struct("customer_id", "customer_number", "create_date"),
-                 F.col("create_date")).alias("_id"))
+        F.max(F.struct("create_date", "customer_id", "customer_number")).alias("_id"))
     kept = customers.join(last.select("customer_key"), "customer_key", "left_anti")
     live = last.where(F.col("op") != "D").join(ids, "customer_key", "left")
     changed = live.select(
@@ -72,3 +71,35 @@ def customer_history(changes: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+_CHANGES_SQL = """
+  SELECT * REPLACE (upper(trim(op)) AS op)
+  FROM customer_updates QUALIFY row_number() OVER (PARTITION BY change_id) = 1"""
+
+APPLY_CUSTOMER_UPDATES_SQL = f"""
+WITH ch AS ({_CHANGES_SQL}),
+last AS (SELECT * FROM ch QUALIFY row_number() OVER (PARTITION BY customer_key
+                                                     ORDER BY changed_at DESC, change_id DESC) = 1),
+ids AS (SELECT * FROM dim_customers
+        QUALIFY row_number() OVER (PARTITION BY customer_key
+                                   ORDER BY create_date DESC NULLS LAST,
+                                            customer_id DESC NULLS LAST,
+                                            customer_number DESC NULLS LAST) = 1)
+SELECT * FROM dim_customers WHERE customer_key NOT IN (SELECT customer_key FROM last)
+UNION ALL
+SELECT l.customer_key, i.customer_id, i.customer_number, l.first_name, l.last_name, l.country,
+       l.marital_status, l.gender, l.birthdate, i.create_date
+FROM last l LEFT JOIN ids i ON l.customer_key = i.customer_key WHERE l.op <> 'D'
+"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH ch AS ({_CHANGES_SQL}),
+v AS (SELECT *, lead(changed_at) OVER (PARTITION BY customer_key
+                                       ORDER BY changed_at, change_id) AS valid_to FROM ch)
+SELECT customer_key, change_id, first_name, last_name, country, marital_status, gender,
+       birthdate, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM v WHERE op <> 'D'
+"""

@@ -101,3 +101,61 @@ def merge_products(products: DataFrame, valid: DataFrame) -> DataFrame:
 
 def upsert_products_from_feed(products: DataFrame, feed: DataFrame) -> DataFrame:
     return merge_products(products, load_products_csv(feed))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+def _field_sql(i: int) -> str:
+    return f"nullif(f[{i + 1}], '')"
+
+
+def _int_field_sql(i: int, dtype: str) -> str:
+    t = f"nullif(trim(f[{i + 1}]), '')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {dtype}) END"
+
+
+_DATE_FIELD_SQL = (
+    "CASE WHEN regexp_full_match(f[11], '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(f[11] AS DATE) END")
+_TEXT_FIELDS = (2, 3, 4, 5, 6, 7, 9)
+
+PARSED_FEED_SQL = f"""
+  SELECT feed_file, line_no, received_at,
+         {_int_field_sql(0, "BIGINT")} AS product_key, {_int_field_sql(1, "BIGINT")} AS product_id,
+         {_field_sql(2)} AS product_number, {_field_sql(3)} AS product_name,
+         {_field_sql(4)} AS category_id, {_field_sql(5)} AS category,
+         {_field_sql(6)} AS subcategory, {_field_sql(7)} AS maintenance,
+         {_int_field_sql(8, "INTEGER")} AS cost, {_field_sql(9)} AS product_line,
+         {_DATE_FIELD_SQL} AS start_date,
+         CASE WHEN len(f) <> 11 THEN 'field_count'
+              WHEN {_int_field_sql(0, "BIGINT")} IS NULL THEN 'product_key'
+              WHEN {_field_sql(1)} IS NOT NULL AND {_int_field_sql(1, "BIGINT")} IS NULL
+                THEN 'product_id'
+              WHEN {_field_sql(8)} IS NOT NULL AND {_int_field_sql(8, "INTEGER")} IS NULL
+                THEN 'cost'
+              WHEN {_field_sql(10)} IS NOT NULL AND ({_DATE_FIELD_SQL}) IS NULL
+                THEN 'start_date'
+              WHEN greatest({", ".join(f"coalesce(length(f[{i + 1}]), 0)"
+                                        for i in _TEXT_FIELDS)}) > 50 THEN 'too_long'
+         END AS reason
+  FROM (SELECT *, string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+        FROM product_feed WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> '')"""
+
+LOAD_PRODUCTS_CSV_SQL = f"""
+SELECT feed_file, line_no, received_at, {", ".join(PRODUCT_COLUMNS)}
+FROM ({PARSED_FEED_SQL}) WHERE reason IS NULL
+"""
+
+PRODUCT_FEED_REJECTS_SQL = f"""
+SELECT feed_file, line_no, reason FROM ({PARSED_FEED_SQL}) WHERE reason IS NOT NULL
+"""
+
+UPSERT_PRODUCTS_FROM_FEED_SQL = f"""
+WITH w AS (
+  SELECT {", ".join(PRODUCT_COLUMNS)} FROM ({LOAD_PRODUCTS_CSV_SQL})
+  QUALIFY row_number() OVER (PARTITION BY product_key
+                             ORDER BY received_at DESC, line_no DESC) = 1)
+SELECT {", ".join(PRODUCT_COLUMNS)} FROM dim_products
+WHERE product_key NOT IN (SELECT product_key FROM w)
+UNION ALL SELECT * FROM w
+"""

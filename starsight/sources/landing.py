@@ -116,3 +116,69 @@ def latest_versions(lines: DataFrame) -> DataFrame:
 def upsert_sales_lines(landing: DataFrame) -> DataFrame:
     """One latest version per web-shop order line (order_number, product_key)."""
     return latest_versions(load_sales_landing(landing))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+def _int_sql(name: str, dtype: str) -> str:
+    t = f"nullif(trim({name}), '')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {dtype}) END"
+
+
+def _date_sql(name: str) -> str:
+    t = f"nullif(trim({name}), '')"
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST({t} AS DATE) END")
+
+
+_TYPES_SQL = {
+    "order_number": None, "product_key": "BIGINT", "customer_key": "BIGINT",
+    "order_date": "DATE", "shipping_date": "DATE", "due_date": "DATE",
+    "sales_amount": "INTEGER", "quantity": "SMALLINT", "price": "INTEGER",
+}
+
+
+def _typed_sql(name: str) -> str:
+    dtype = _TYPES_SQL[name]
+    if dtype is None:
+        return f"nullif(trim({name}), '')"
+    return _date_sql(name) if dtype == "DATE" else _int_sql(name, dtype)
+
+
+_BAD_SQL = " ".join(
+    f"WHEN nullif(trim({c}), '') IS NOT NULL AND ({_typed_sql(c)}) IS NULL THEN '{c}'"
+    for c in _TYPES_SQL)
+_BAD_VALUE_SQL = " ".join(
+    f"WHEN nullif(trim({c}), '') IS NOT NULL AND ({_typed_sql(c)}) IS NULL THEN {c}"
+    for c in _TYPES_SQL)
+
+PARSED_LANDING_SQL = f"""
+  SELECT source_file, line_no, ingested_at,
+         {", ".join(f"{_typed_sql(c)} AS {c}" for c in _TYPES_SQL)},
+         CASE {_BAD_SQL} END AS bad_column, CASE {_BAD_VALUE_SQL} END AS bad_value
+  FROM (SELECT DISTINCT * FROM sales_landing)"""
+
+LOAD_SALES_LANDING_SQL = f"""
+SELECT source_file, line_no, ingested_at, {", ".join(_TYPES_SQL)}
+FROM ({PARSED_LANDING_SQL}) WHERE bad_column IS NULL
+"""
+
+LANDING_REJECTS_SQL = f"""
+SELECT source_file, line_no, bad_column, bad_value
+FROM ({PARSED_LANDING_SQL}) WHERE bad_column IS NOT NULL
+"""
+
+LANDING_LATENESS_SQL = f"""
+SELECT source_file, line_no, order_number, order_date, ingested_at,
+       CAST(CAST(ingested_at AS DATE) - order_date AS INTEGER) AS lateness_days
+FROM ({LOAD_SALES_LANDING_SQL})
+WHERE order_date IS NOT NULL AND CAST(ingested_at AS DATE) - order_date >= 3
+"""
+
+UPSERT_SALES_LINES_SQL = f"""
+SELECT {", ".join(_TYPES_SQL)}, ingested_at
+FROM ({LOAD_SALES_LANDING_SQL})
+WHERE order_number IS NOT NULL AND product_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_number, product_key
+                           ORDER BY ingested_at DESC, source_file DESC, line_no DESC) = 1
+"""
