@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsight.plans import customers as cu
+from starsight.plans import estimates as es
 from starsight.plans import orders as od
 from starsight.plans import products as pr
+from starsight.plans import publishing as pb
 from starsight.plans import quality as qa
 from starsight.plans import trends as tr
 from starsight.sources import changes as ch
 from starsight.sources import feed as fd
 from starsight.sources import landing as ld
-from starsight.sources.tables import read_table
+from starsight.sources.tables import read_star, read_table
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,3 +336,31 @@ def apply_customer_updates(spark, folder):
 
 def customer_history(spark, folder):
     return ch.customer_history(_changes(spark, folder))
+
+
+# -- estimates and samples ------------------------------------------------------------------
+
+def approx_distinct_customers_by_month(spark, folder):
+    return es.approx_distinct_customers_by_month(_sales(spark, folder))
+
+
+def approx_amount_quantiles(spark, folder):
+    return es.approx_amount_quantiles(_sales(spark, folder), _products(spark, folder))
+
+
+def approx_heavy_products(spark, folder):
+    return es.approx_heavy_products(_sales(spark, folder))
+
+
+def sample_sales_by_category(spark, folder):
+    return es.sample_sales_by_category(_sales(spark, folder), _products(spark, folder))
+
+
+# -- published tables -----------------------------------------------------------------------
+
+def sales_enriched(spark, folder):
+    return pb.sales_enriched(read_star(spark, folder))
+
+
+def refresh_gold_reports(spark, folder):
+    return pb.refresh_gold_reports(spark, read_star(spark, folder))
