@@ -80,12 +80,18 @@ def product_feed_rejects(feed: DataFrame) -> DataFrame:
     return parse_feed(feed).where(F.col("reason").isNotNull()).select(*FEED_KEY, "reason")
 
 
+def latest_product_lines(valid: DataFrame) -> DataFrame:
+    """Per product key, the valid line of the latest delivery (ties to the larger line
+    number), keeping ``received_at`` and ``line_no`` so that it can be merged again."""
+    rank = F.struct("received_at", "line_no")
+    cols = [*PRODUCT_COLUMNS, "received_at", "line_no"]
+    g = valid.groupBy("product_key").agg(F.max_by(F.struct(*cols), rank).alias("_v"))
+    return g.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
 def latest_product_rows(valid: DataFrame) -> DataFrame:
     """Per product key, the valid line of the latest delivery, ties to the larger line."""
-    rank = F.struct("received_at", "line_no")
-    payload = F.struct(*PRODUCT_COLUMNS)
-    g = valid.groupBy("product_key").agg(F.max_by(payload, rank).alias("_v"))
-    return g.select(*[F.col(f"_v.{c}").alias(c) for c in PRODUCT_COLUMNS])
+    return latest_product_lines(valid).select(*PRODUCT_COLUMNS)
 
 
 def merge_products(products: DataFrame, valid: DataFrame) -> DataFrame:

@@ -49,12 +49,13 @@ def _parsed(name: str, text: Column) -> Column:
     return parse_integer(text, dtype)
 
 
-def parse_landing(landing: DataFrame) -> DataFrame:
+def parse_landing(landing: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed landing lines with their validity.
 
     Returns ``source_file``, ``line_no``, ``ingested_at``, the nine fact columns typed,
     ``is_valid``, and for an invalid line ``bad_column`` and ``bad_value`` (the first failing
-    column in fact order and its text as stored).
+    column in fact order and its text as stored). Columns named in ``extra`` are kept as they
+    are.
     """
     typed, failed = [], []
     for name in FACT_COLUMNS:
@@ -68,7 +69,7 @@ def parse_landing(landing: DataFrame) -> DataFrame:
         bad_column = F.when(cond, F.lit(name)).otherwise(bad_column)
         bad_value = F.when(cond, F.col(name)).otherwise(bad_value)
     return landing.select(
-        "source_file", "line_no", "ingested_at", *typed,
+        "source_file", "line_no", "ingested_at", *extra, *typed,
         bad_column.alias("bad_column"), bad_value.alias("bad_value"),
     ).withColumn("is_valid", F.col("bad_column").isNull())
 
@@ -98,19 +99,28 @@ def landing_lateness(landing: DataFrame, min_days: int = 3) -> DataFrame:
         .select(*LANDING_KEY, "order_number", "order_date", "ingested_at", "lateness_days")
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
-    """The latest version of each (order_number, product_key) among typed landing lines.
+LINE_VERSION_COLUMNS = [*FACT_COLUMNS, "ingested_at", *LANDING_KEY]
+
+
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """The latest version of each (order_number, product_key) among typed landing lines,
+    with the fact columns, ``ingested_at`` and the line's ``source_file`` and ``line_no``.
 
     The latest ``ingested_at`` wins, ties going to the larger ``source_file`` and then the
     larger ``line_no``. ``max_by`` over a struct is a plain aggregate with partial
-    aggregation, so no key's versions are ever sorted or collected together.
+    aggregation, so no key's versions are ever sorted or collected together. Applying it to
+    its own output plus newer lines gives the same result as applying it to all lines once.
     """
     keyed = lines.where(F.col("order_number").isNotNull() & F.col("product_key").isNotNull())
     rank = F.struct("ingested_at", "source_file", "line_no")
-    payload = F.struct(*FACT_COLUMNS, "ingested_at")
+    payload = F.struct(*LINE_VERSION_COLUMNS)
     g = keyed.groupBy("order_number", "product_key").agg(F.max_by(payload, rank).alias("_v"))
-    return g.select(*[F.col(f"_v.{c}").alias(c) for c in FACT_COLUMNS],
-                    F.col("_v.ingested_at").alias("ingested_at"))
+    return g.select(*[F.col(f"_v.{c}").alias(c) for c in LINE_VERSION_COLUMNS])
+
+
+def latest_versions(lines: DataFrame) -> DataFrame:
+    """:func:`latest_lines` with the nine fact columns and ``ingested_at``."""
+    return latest_lines(lines).select(*FACT_COLUMNS, "ingested_at")
 
 
 def upsert_sales_lines(landing: DataFrame) -> DataFrame:

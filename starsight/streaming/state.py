@@ -1,0 +1,73 @@
+"""Versioned tables for streaming jobs that merge each micro-batch into a keyed table.
+
+A versioned table is a folder holding one complete version of the table per micro-batch, in
+sub-folders named ``batch=<id>-<unique>``; a version counts once its writer has committed it
+(the ``_SUCCESS`` marker of the Parquet commit). Readers take the committed version with the
+highest batch id, so they see a table either before or after a batch, never half of one.
+
+This makes every batch function idempotent: when Spark replays a batch after a failure (the
+micro-batch was processed but its offsets were not yet committed), the committed version for
+that batch id is found and the batch is skipped; a version left half-written by a crash is
+ignored and the batch is written again into a new folder. Nothing is ever deleted, so earlier
+versions remain readable until the storage retention policy removes them.
+
+Folders are listed through Hadoop's file system API, so the same code works on a local disk,
+HDFS or an object store named in ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> folder of the committed versions under ``root``."""
+    fs, p, jvm = _fs(spark, root)
+    if not fs.exists(p):
+        return {}
+    found = {}
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        batch = int(name[len("batch="):].split("-", 1)[0])
+        found.setdefault(batch, status.getPath().toString())
+    return found
+
+
+class VersionedTable:
+    """A table stored as one committed Parquet folder per micro-batch."""
+
+    def __init__(self, root: str, schema: T.StructType):
+        self.root = root
+        self.schema = schema
+
+    def version(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The latest committed version (with batch id below ``before``, if given); an empty
+        table when there is none."""
+        batches = committed_batches(spark, self.root)
+        ids = [b for b in batches if before is None or b < before]
+        if not ids:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(batches[max(ids)])
+
+    def has(self, spark: SparkSession, batch_id: int) -> bool:
+        return batch_id in committed_batches(spark, self.root)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Commit ``df`` as the version of ``batch_id`` unless one is committed already."""
+        if self.has(df.sparkSession, batch_id):
+            return
+        path = f"{self.root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
