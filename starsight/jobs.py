@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsight.plans import customers as cu
 from starsight.plans import estimates as es
+from starsight.plans import models as ml
 from starsight.plans import orders as od
 from starsight.plans import products as pr
 from starsight.plans import publishing as pb
@@ -364,3 +365,25 @@ def sales_enriched(spark, folder):
 
 def refresh_gold_reports(spark, folder):
     return pb.refresh_gold_reports(spark, read_star(spark, folder))
+
+
+# -- models ---------------------------------------------------------------------------------
+
+def customer_clusters(spark, folder):
+    return ml.customer_clusters(_sales(spark, folder))
+
+
+def monthly_sales_forecast(spark, folder):
+    return ml.monthly_sales_forecast(_sales(spark, folder), _products(spark, folder))
+
+
+def churn_risk_scores(spark, folder):
+    return ml.churn_risk_scores(_sales(spark, folder), _customers(spark, folder))
+
+
+def product_recommendations(spark, folder):
+    return ml.product_recommendations(_sales(spark, folder))
+
+
+def customer_value_forecast(spark, folder):
+    return ml.customer_value_forecast(_sales(spark, folder), _customers(spark, folder))
