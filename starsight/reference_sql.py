@@ -4,6 +4,7 @@ Each statement states what its query returns in plain SQL; the tests compare eve
 with its statement on the test tables.
 """
 
+from starsight import blocks
 from starsight.plans import customers, orders, products, quality, trends
 from starsight.sources import changes, feed, landing
 
@@ -69,4 +70,19 @@ REFERENCE_SQL = {
     "upsert_products_from_feed": feed.UPSERT_PRODUCTS_FROM_FEED_SQL,
     "apply_customer_updates": changes.APPLY_CUSTOMER_UPDATES_SQL,
     "customer_history": changes.CUSTOMER_HISTORY_SQL,
+    "project_columns": blocks.PROJECT_COLUMNS_SQL,
+    "filter_not_null": blocks.FILTER_NOT_NULL_SQL,
+    "compare_and": blocks.COMPARE_AND_SQL,
+    "between_inclusive": blocks.BETWEEN_INCLUSIVE_SQL,
+    "case_label": blocks.CASE_LABEL_SQL,
+    "group_by_keys": blocks.GROUP_BY_KEYS_SQL,
+    "group_sum": blocks.GROUP_SUM_SQL,
+    "group_count_distinct": blocks.GROUP_COUNT_DISTINCT_SQL,
+    "group_count": blocks.GROUP_COUNT_SQL,
+    "group_min_max": blocks.GROUP_MIN_MAX_SQL,
+    "extract_year": blocks.EXTRACT_YEAR_SQL,
+    "extract_month": blocks.EXTRACT_MONTH_SQL,
+    "year_label": blocks.YEAR_LABEL_SQL,
+    "arithmetic": blocks.ARITHMETIC_SQL,
+    "grand_total": blocks.GRAND_TOTAL_SQL,
 }

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from starsight import jobs
+from starsight import blocks, jobs
 from starsight.reference_sql import REFERENCE_SQL
 from tests.compare import diff, duck_rows, duckdb_for, normalized, spark_rows
 
@@ -18,7 +18,8 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
     path = os.path.join(data_dir, folder)
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_dir), folder)
-    got = getattr(jobs, name)(spark, path)
+    got = getattr(jobs, name, None) or getattr(blocks, name)
+    got = got(spark, path)
     want_con = duckdb_for(path)
     a = normalized(spark_rows(got))
     b = normalized(duck_rows(want_con, REFERENCE_SQL[name]))
