@@ -34,7 +34,7 @@ def _product_totals(sales: DataFrame, products: DataFrame, keys: Sequence[Column
     return join_products(pre, products, attributes)
 
 
-# -- the reference reports ------------------------------------------------------------------
+# -- the core product reports -------------------------------------------------------------
 
 def product_yearly_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly revenue per product name against the name's mean and its previous year.
