@@ -85,3 +85,15 @@ def exact_median(df: DataFrame, value: str, group: Sequence[str] = (),
     v = F.col(value).cast("double")
     return acc.groupBy(*group, "n").agg(
         ((F.max(F.when(covers_lo, v)) + F.max(F.when(covers_hi, v))) / 2).alias("median"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one intermediate result feeds several branches of a plan that Spark cannot
+    share; the rows are written to the session's checkpoint folder (shared storage on a
+    cluster), so a lost executor re-reads them instead of recomputing the whole lineage.
+    """
+    from starsight.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
