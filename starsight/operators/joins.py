@@ -43,3 +43,16 @@ def join_customers(sales: DataFrame, customers: DataFrame,
     s = sales.withColumnRenamed("customer_key", sale_key)
     c = customers.select("customer_key", *attributes)
     return s.join(c, s[sale_key] == c["customer_key"], "left")
+
+
+def unmatched(df: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is NULL or not among the ``dimension``'s keys.
+
+    Written as an outer join with the dimension's distinct keys rather than an anti-join:
+    when ``df`` is an aggregate of the sale lines, the optimizer pushes an anti-join below
+    the aggregate onto the raw lines (a shuffle of every line by a possibly skewed key),
+    while the outer join keeps the aggregation first.
+    """
+    known = dimension.select(F.col(key).alias("_known_key")).distinct()
+    j = df.join(known, df[key] == known["_known_key"], "left")
+    return j.where(F.col("_known_key").isNull()).drop("_known_key")

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsight.operators.joins import unmatched
 from starsight.sources import schemas
 
 SALES_COLUMNS = [f.name for f in schemas.SALES.fields]
@@ -21,7 +22,7 @@ def orphan_sales_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per product key of the fact that no product row has: lines and revenue."""
     per_key = sales.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("sales_amount").alias("total_sales"))
-    return per_key.join(products.select("product_key"), "product_key", "left_anti")
+    return unmatched(per_key, products, "product_key")
 
 
 def orphan_sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -37,8 +38,7 @@ def orphan_sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
         F.count("order_number").alias("order_count"),
         F.sum("_s").alias("total_sales"),
     )
-    c = customers.select(F.col("customer_key").alias("_c_key"))
-    return per_key.join(c, per_key["customer_key"] == c["_c_key"], "left_anti")
+    return unmatched(per_key, customers, "customer_key")
 
 
 def duplicate_sales_rows(sales: DataFrame) -> DataFrame:
@@ -126,9 +126,16 @@ def sales_quality_summary(sales: DataFrame, products: DataFrame,
     )
 
     def orphans(key: str, dim: DataFrame, name: str) -> DataFrame:
-        per_key = distinct.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(n).alias("_k"))
-        missing = per_key.join(dim.select(key), key, "left_anti")
-        return missing.agg(F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias(name))
+        # The distinct rows are reduced per key and then matched with the dimension's
+        # distinct keys by an outer join. Unlike an anti-join, which the optimizer would push
+        # below the aggregates onto the raw fact, this keeps the subtree of the distinct rows
+        # unchanged, so one shuffle of the fact serves all three branches.
+        per_key = distinct.groupBy(key).agg(F.sum(n).alias("_k"))
+        known = dim.select(key).distinct().withColumn("_known", F.lit(True))
+        j = per_key.join(known, key, "left")
+        orphan = F.col(key).isNotNull() & F.col("_known").isNull()
+        return j.agg(F.coalesce(F.sum(F.when(orphan, F.col("_k"))), F.lit(0)).cast("bigint")
+                     .alias(name))
 
     wide = [
         main,
