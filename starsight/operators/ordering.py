@@ -30,6 +30,9 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], value: str,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The input is read by the range sampling, the local pass and the slice totals; computing
+    # it once keeps an expensive input (an aggregate of all sale lines) from running thrice.
+    df = materialize(df)
     grp = [F.col(g) for g in group]
     ranged = df.repartitionByRange(n, *grp, *order).withColumn("_slice", F.spark_partition_id())
     local = Window.partitionBy("_slice", *grp).orderBy(*order)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from starsight.functions import columns as C
 from starsight.operators.joins import join_products
+from starsight.operators.ordering import materialize
 from starsight.plans.trends import dated
 
 
@@ -47,7 +48,9 @@ SUMMARY = T.StructType([T.StructField("product_key", T.LongType()),
 def _misra_gries(counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             counts = batch["product_key"].value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
@@ -55,6 +58,8 @@ def _misra_gries(counters: int):
                 summary = summary[summary > cut] - cut
         yield pd.DataFrame({"product_key": summary.index.astype("int64"),
                             "count": summary.values.astype("int64")})
+        yield pd.DataFrame({"product_key": pd.array([None], dtype="Int64"),
+                            "count": [rows]})
     return summarize
 
 
@@ -69,9 +74,12 @@ def approx_heavy_products(sales: DataFrame, support: float = 0.01, error: float
     """
     k = counters or int(round(1 / error))
     keys = sales.where(F.col("product_key").isNotNull()).select("product_key")
-    n = keys.agg(F.count(F.lit(1))).scalar()
-    partial = keys.mapInPandas(_misra_gries(k), SUMMARY)
-    merged = partial.groupBy("product_key").agg(F.sum("count").alias("_c"))
+    # One pass: each partition's summary also carries its row count (under a NULL key), and
+    # the summaries, at most k + 1 rows per partition, are materialized once.
+    partial = materialize(keys.mapInPandas(_misra_gries(k), SUMMARY))
+    n = partial.where(F.col("product_key").isNull()).agg(F.sum("count")).scalar()
+    merged = partial.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
+        F.sum("count").alias("_c"))
     return merged.where(F.col("_c") >= (support - error) * n).select(
         "product_key", F.col("_c").cast("double").alias("approx_lines"))
 

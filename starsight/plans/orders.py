@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsight.operators.graph import weighted_pagerank
-from starsight.operators.ordering import exact_median, ordered_prefix
+from starsight.operators.ordering import exact_median, materialize, ordered_prefix
 
 
 def order_summary(sales: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def market_basket_pairs(sales: DataFrame, min_together: int = 3) -> DataFrame:
     A product in fewer than ``min_together`` baskets cannot be in such a pair, so those
     products are dropped before the pairing (exact pruning, as in Apriori).
     """
-    items = baskets(sales)
+    items = materialize(baskets(sales))
     counts = items.groupBy("product_key").agg(F.count(F.lit(1)).alias("_count"))
     n = items.select("order_number").distinct().agg(F.count(F.lit(1))).scalar()
     frequent = counts.where(F.col("_count") >= min_together)
@@ -95,7 +95,7 @@ def copurchase_product_rank(sales: DataFrame, damping: float = 0.85,
     Returns ``product_key``, ``rank`` (summing to 1), ``degree`` (neighbours) and ``position``
     (rank descending, then key ascending).
     """
-    pairs = basket_pairs(baskets(sales))
+    pairs = basket_pairs(materialize(baskets(sales)))
     edges = pairs.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"),
                          F.col("together").cast("double").alias("weight")).unionByName(
         pairs.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"),

@@ -261,7 +261,7 @@ def pareto_products(sales: DataFrame, core_share: float = 0.8) -> DataFrame:
     )
     ranked = ordered_prefix(totals, [F.desc("total_sales"), F.asc("product_key")],
                             "total_sales", cumulative="cumulative_sales")
-    overall = totals.agg(F.sum("total_sales")).scalar()
+    overall = ranked.agg(F.sum("total_sales")).scalar()
     share = F.col("cumulative_sales") / overall
     before = (F.col("cumulative_sales") - F.col("total_sales")) / overall
     return ranked.select(

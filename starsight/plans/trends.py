@@ -147,15 +147,29 @@ def monthly_sales_rollup(sales: DataFrame) -> DataFrame:
                     "total_sales", "total_customers", "total_quantity")
 
 
-def _calendar(first: Column, last: Column, step: str) -> Column:
-    return F.explode(F.sequence(first, last, F.expr(f"interval 1 {step}")))
+def _fill_gaps(totals: DataFrame, period: str, step: str) -> DataFrame:
+    """Totals on a full calendar from the first to the last period, gaps as 0.
+
+    Each period row is spread over itself and the empty periods up to the next row (found
+    with ``lead`` over the few rows of one per period), so the totals are read once.
+    """
+    w = Window.orderBy(period)
+    one = F.expr(f"interval 1 {step}")
+    nxt = F.lead(period).over(w)
+    spread = totals.select(
+        period, "_total",
+        F.sequence(F.col(period), F.coalesce(nxt - one, F.col(period)), one).alias("_span"))
+    full = spread.select(F.explode("_span").alias("_p"), period, "_total")
+    value = F.when(F.col("_p") == F.col(period), F.col("_total")).otherwise(F.lit(0))
+    return full.select(F.col("_p").alias(period),
+                       F.coalesce(value, F.lit(0)).cast("bigint").alias("total_sales"))
 
 
 def moving_average_sales_3m(sales: DataFrame) -> DataFrame:
     """Monthly revenue over every calendar month in range, gaps as 0, with a 3-month mean.
 
-    The calendar of months is generated from the first and last month of the (already
-    aggregated) monthly totals, then left-joined to them, so months without sales count as 0.
+    The monthly totals are spread over the calendar months up to the next month with sales,
+    so months without sales count as 0.
     The first month averages one value and the second two.
     """
     monthly = (
@@ -163,12 +177,7 @@ def moving_average_sales_3m(sales: DataFrame) -> DataFrame:
         .groupBy(C.month_start("order_date").alias("_month"))
         .agg(F.sum("sales_amount").alias("_total"))
     )
-    calendar = monthly.agg(F.min("_month").alias("a"), F.max("_month").alias("b")).select(
-        _calendar(F.col("a"), F.col("b"), "month").alias("_month")
-    )
-    full = calendar.join(monthly, "_month", "left").withColumn(
-        "total_sales", F.coalesce(F.col("_total"), F.lit(0)).cast("bigint")
-    )
+    full = _fill_gaps(monthly, "_month", "month")
     w = Window.orderBy("_month").rowsBetween(-2, Window.currentRow)
     return full.select(
         C.iso_date_label("_month").alias("order_month"),
@@ -196,12 +205,7 @@ def sales_anomaly_days(sales: DataFrame, days: int = 28, threshold: float = 3.0)
     so the trailing window is a fixed number of rows over one row per day.
     """
     daily = dated(sales).groupBy("order_date").agg(F.sum("sales_amount").alias("_total"))
-    calendar = daily.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).select(
-        _calendar(F.col("a"), F.col("b"), "day").alias("order_date")
-    )
-    full = calendar.join(daily, "order_date", "left").withColumn(
-        "total_sales", F.coalesce(F.col("_total"), F.lit(0)).cast("bigint")
-    )
+    full = _fill_gaps(daily, "order_date", "day")
     w = Window.orderBy("order_date").rowsBetween(-days, -1)
     scored = full.select(
         "order_date",
