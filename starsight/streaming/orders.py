@@ -1,0 +1,175 @@
+"""Keyed streaming state per order, for totals that corrections and redeliveries revise.
+
+Spark's state store keeps, for every order number, the latest version of each of its lines
+(latest ``ingested_at``, then the larger source_file and line_no). A micro-batch touches only
+the orders it contains: for each, the operator compares the order's contribution before and
+after the batch and emits the difference as additive deltas (revenue, lines, orders per day
+and per customer). The deltas are summed into small per-day and per-customer tables, so the
+work per batch grows with the batch, not with the history; the state itself is spread over
+the state store's partitions (use the RocksDB provider for large state).
+
+Python runs once per order touched in a batch (a few lines each), inside the executors.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from starsight.sources import landing as ld
+from starsight.streaming.jobs import DAILY, SPEND, _path, _start, distinct_landing
+from starsight.streaming.state import VersionedTable
+
+STATE = T.StructType([T.StructField("lines", T.StringType())])
+DELTAS = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("customer_key", T.LongType()),
+    T.StructField("d_sales", T.LongType()),
+    T.StructField("d_amounts", T.LongType()),
+    T.StructField("d_lines", T.LongType()),
+    T.StructField("d_orders", T.LongType()),
+    T.StructField("last_order_date", T.DateType()),
+    T.StructField("last_ingested_us", T.LongType()),
+])
+LINE_FIELDS = ["product_key", "customer_key", "order_date", "sales_amount", "_ingested_us",
+               "source_file", "line_no"]
+
+
+def _contribution(lines: dict) -> tuple[dict, dict]:
+    """Per-day and per-customer totals of one order's winning lines."""
+    days, custs = {}, {}
+    for v in lines.values():
+        date, cust, amount = v["order_date"], v["customer_key"], v["sales_amount"]
+        if date is not None:
+            d = days.setdefault(date, [0, 0, 0])
+            d[0] += amount or 0
+            d[1] += amount is not None
+            d[2] += 1
+        if cust is not None:
+            c = custs.setdefault(cust, [0, 0, 0, None, None])
+            c[0] += amount or 0
+            c[1] += amount is not None
+            c[2] += 1
+            if date is not None and (c[3] is None or date > c[3]):
+                c[3] = date
+            if c[4] is None or v["_ingested_us"] > c[4]:
+                c[4] = v["_ingested_us"]
+    return days, custs
+
+
+def _rank(v: dict) -> tuple:
+    return v["_ingested_us"], v["source_file"], v["line_no"]
+
+
+def _deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    lines = json.loads(state.get[0]) if state.exists else {}
+    before_days, before_custs = _contribution(lines)
+    for pdf in batches:
+        for row in pdf[LINE_FIELDS].itertuples(index=False):
+            v = {f: (None if pd.isna(x) else x) for f, x in zip(LINE_FIELDS, row)}
+            v = {k: (int(x) if isinstance(x, (int, float)) and k != "order_date"
+                     and x is not None else x) for k, x in v.items()}
+            if v["order_date"] is not None:
+                v["order_date"] = str(v["order_date"])[:10]
+            pk = str(v["product_key"])
+            if pk not in lines or _rank(v) > _rank(lines[pk]):
+                lines[pk] = v
+    state.update((json.dumps(lines),))
+    after_days, after_custs = _contribution(lines)
+    out = []
+    for date in set(before_days) | set(after_days):
+        b, a = before_days.get(date, [0, 0, 0]), after_days.get(date, [0, 0, 0])
+        if a != b:
+            out.append(("day", dt.date.fromisoformat(date), None, a[0] - b[0], a[1] - b[1],
+                        a[2] - b[2], int(date in after_days) - int(date in before_days),
+                        None, None))
+    for cust in set(before_custs) | set(after_custs):
+        b = before_custs.get(cust, [0, 0, 0, None, None])
+        a = after_custs.get(cust, [0, 0, 0, None, None])
+        if a != b:
+            last = dt.date.fromisoformat(a[3]) if a[3] else None
+            out.append(("customer", None, int(cust), a[0] - b[0], a[1] - b[1], a[2] - b[2],
+                        int(cust in after_custs) - int(cust in before_custs), last, a[4]))
+    yield pd.DataFrame(out, columns=DELTAS.fieldNames())
+
+
+class OrderTotals:
+    """The per-day and per-customer tables kept by :func:`start_order_totals`."""
+
+    def __init__(self, root: str):
+        self.daily = VersionedTable(_path(root, "daily_revenue"), DAILY)
+        self.spend = VersionedTable(_path(root, "customer_spend"), SPEND)
+        self.daily_parts = VersionedTable(_path(root, "daily_parts"), _PARTS_DAY)
+        self.spend_parts = VersionedTable(_path(root, "customer_parts"), _PARTS_CUSTOMER)
+
+
+_PARTS_DAY = T.StructType([T.StructField("order_date", T.DateType()),
+                           T.StructField("sales", T.LongType()),
+                           T.StructField("amounts", T.LongType()),
+                           T.StructField("lines", T.LongType()),
+                           T.StructField("orders", T.LongType())])
+_PARTS_CUSTOMER = T.StructType([T.StructField("customer_key", T.LongType()),
+                                T.StructField("sales", T.LongType()),
+                                T.StructField("amounts", T.LongType()),
+                                T.StructField("lines", T.LongType()),
+                                T.StructField("orders", T.LongType()),
+                                T.StructField("last_order_date", T.DateType()),
+                                T.StructField("last_ingested_at", T.TimestampNTZType())])
+
+
+def start_order_totals(stream: DataFrame, root: str, checkpoint: str,
+                       trigger: dict) -> StreamingQuery:
+    """Daily revenue (revenue, lines, orders per order day) and customer spend (spend,
+    orders, latest order date and arrival per customer) over the latest line versions."""
+    tables = OrderTotals(root)
+    lines = ld.parse_landing(distinct_landing(stream)).where(
+        "is_valid AND order_number IS NOT NULL AND product_key IS NOT NULL")
+    lines = lines.withColumn("_ingested_us", F.unix_micros(F.col("ingested_at").cast("timestamp")))
+    deltas = lines.groupBy("order_number").applyInPandasWithState(
+        _deltas, DELTAS, STATE, "Update", GroupStateTimeout.NoTimeout)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = batch.where(F.col("kind") == "day").select(
+            "order_date", F.col("d_sales").alias("sales"), F.col("d_amounts").alias("amounts"),
+            F.col("d_lines").alias("lines"), F.col("d_orders").alias("orders"))
+        days = tables.daily_parts.version(spark, before=batch_id).unionByName(day).groupBy(
+            "order_date").agg(*[F.sum(c).alias(c) for c in ("sales", "amounts", "lines",
+                                                            "orders")])
+        days = days.where(F.col("lines") > 0)
+        tables.daily_parts.write(days, batch_id)
+        current = tables.daily_parts.version(spark)
+        tables.daily.write(current.select(
+            "order_date", F.when(F.col("amounts") > 0, F.col("sales")).alias("total_sales"),
+            "lines", "orders"), batch_id)
+
+        cust = batch.where(F.col("kind") == "customer").select(
+            "customer_key", F.col("d_sales").alias("sales"), F.col("d_amounts").alias("amounts"),
+            F.col("d_lines").alias("lines"), F.col("d_orders").alias("orders"),
+            "last_order_date",
+            F.timestamp_micros("last_ingested_us").cast("timestamp_ntz").alias(
+                "last_ingested_at"))
+        custs = tables.spend_parts.version(spark, before=batch_id).unionByName(cust).groupBy(
+            "customer_key").agg(*[F.sum(c).alias(c) for c in ("sales", "amounts", "lines",
+                                                              "orders")],
+                                F.max("last_order_date").alias("last_order_date"),
+                                F.max("last_ingested_at").alias("last_ingested_at"))
+        custs = custs.where(F.col("lines") > 0)
+        tables.spend_parts.write(custs, batch_id)
+        current = tables.spend_parts.version(spark)
+        tables.spend.write(current.select(
+            "customer_key", F.when(F.col("amounts") > 0, F.col("sales")).alias("total_spending"),
+            "orders", "last_order_date", "last_ingested_at"), batch_id)
+
+    w = (deltas.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .trigger(**trigger).foreachBatch(merge))
+    return w.start()
