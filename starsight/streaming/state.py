@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -71,3 +72,74 @@ class VersionedTable:
             return
         path = f"{self.root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
+
+
+class BucketedTable:
+    """A versioned table split into hash buckets of a key, rewriting only touched buckets.
+
+    Each committed version is a manifest (one row per non-empty bucket with the folder that
+    holds it); a batch rewrites the buckets its keys fall in and carries the others over by
+    reference, so the work per batch grows with the keys it changes, not with the table. The
+    manifest of a batch id is committed last, so a version is visible whole or not at all.
+    The merge given to :meth:`write` must be local to keys, which makes it local to buckets.
+    """
+
+    MANIFEST = T.StructType([T.StructField("bucket", T.IntegerType()),
+                             T.StructField("path", T.StringType())])
+
+    def __init__(self, root: str, schema: T.StructType, key: list[str], buckets: int = 64):
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+        self.manifests = VersionedTable(f"{self.root}/manifests", self.MANIFEST)
+
+    def bucket(self, df: DataFrame):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def _paths(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        rows = self.manifests.version(spark, before=before).collect()
+        return {r.bucket: r.path for r in rows}
+
+    def version(self, spark: SparkSession, before: int | None = None,
+                buckets: set[int] | None = None) -> DataFrame:
+        paths = self._paths(spark, before)
+        chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
+        if not chosen:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*chosen)
+
+    def has(self, spark: SparkSession, batch_id: int) -> bool:
+        return self.manifests.has(spark, batch_id)
+
+    def started(self, spark: SparkSession, before: int) -> bool:
+        """Whether a version older than batch ``before`` exists."""
+        return any(b < before for b in committed_batches(spark, self.manifests.root))
+
+    def all_buckets(self) -> set[int]:
+        return set(range(self.buckets))
+
+    def touched(self, keys: DataFrame) -> set[int]:
+        """Buckets of the keys in ``keys`` (at most ``buckets`` values reach the driver)."""
+        return {r[0] for r in keys.select(self.bucket(keys)).distinct().collect()}
+
+    def write(self, spark: SparkSession, batch_id: int, touched: set[int], merge) -> None:
+        """Commit the version of ``batch_id``: ``merge(previous_rows_of_touched_buckets)``
+        replaces the touched buckets, the others are kept."""
+        if self.has(spark, batch_id):
+            return
+        paths = self._paths(spark, before=batch_id)
+        previous = self.version(spark, before=batch_id, buckets=touched)
+        merged = merge(previous).select(*self.schema.fieldNames())
+        merged = merged.withColumn("part_bucket", self.bucket(merged))
+        folder = f"{self.root}/data/batch={batch_id}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").partitionBy("part_bucket").parquet(folder)
+        fs, p, _ = _fs(spark, folder)
+        written = {int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+                   if st.isDirectory() and st.getPath().getName().startswith("part_bucket=")}
+        for b in touched:
+            paths.pop(b, None)
+        for b in written:
+            paths[b] = f"{folder}/part_bucket={b}"
+        manifest = spark.createDataFrame(sorted(paths.items()), self.MANIFEST)
+        self.manifests.write(manifest.coalesce(1), batch_id)
