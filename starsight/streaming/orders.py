@@ -25,8 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starsight.sources import landing as ld
-from starsight.streaming.jobs import DAILY, SPEND, _path, _start, distinct_landing
-from starsight.streaming.state import VersionedTable
+from starsight.operators.ordering import materialize
+from starsight.streaming.jobs import _path, distinct_landing
+from starsight.streaming.state import BucketedTable, VersionedTable
 
 STATE = T.StructType([T.StructField("lines", T.StringType())])
 DELTAS = T.StructType([
@@ -102,16 +103,6 @@ def _deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
     yield pd.DataFrame(out, columns=DELTAS.fieldNames())
 
 
-class OrderTotals:
-    """The per-day and per-customer tables kept by :func:`start_order_totals`."""
-
-    def __init__(self, root: str):
-        self.daily = VersionedTable(_path(root, "daily_revenue"), DAILY)
-        self.spend = VersionedTable(_path(root, "customer_spend"), SPEND)
-        self.daily_parts = VersionedTable(_path(root, "daily_parts"), _PARTS_DAY)
-        self.spend_parts = VersionedTable(_path(root, "customer_parts"), _PARTS_CUSTOMER)
-
-
 _PARTS_DAY = T.StructType([T.StructField("order_date", T.DateType()),
                            T.StructField("sales", T.LongType()),
                            T.StructField("amounts", T.LongType()),
@@ -126,31 +117,51 @@ _PARTS_CUSTOMER = T.StructType([T.StructField("customer_key", T.LongType()),
                                 T.StructField("last_ingested_at", T.TimestampNTZType())])
 
 
+class OrderTotals:
+    """The running totals kept by :func:`start_order_totals`: one small table per order day
+    and one per customer, bucketed by customer key so a batch rewrites only the buckets of
+    the customers it changes."""
+
+    def __init__(self, root: str, buckets: int = 64):
+        self.days = VersionedTable(_path(root, "daily_parts"), _PARTS_DAY)
+        self.customers = BucketedTable(_path(root, "customer_parts"), _PARTS_CUSTOMER,
+                                       ["customer_key"], buckets)
+
+    def daily_revenue(self, spark) -> DataFrame:
+        return self.days.version(spark).select(
+            "order_date", F.when(F.col("amounts") > 0, F.col("sales")).alias("total_sales"),
+            "lines", "orders")
+
+    def customer_spend(self, spark) -> DataFrame:
+        return self.customers.version(spark).select(
+            "customer_key", F.when(F.col("amounts") > 0, F.col("sales")).alias("total_spending"),
+            "orders", "last_order_date", "last_ingested_at")
+
+
+_SUMS = ("sales", "amounts", "lines", "orders")
+
+
 def start_order_totals(stream: DataFrame, root: str, checkpoint: str,
-                       trigger: dict) -> StreamingQuery:
+                       trigger: dict, buckets: int = 64) -> StreamingQuery:
     """Daily revenue (revenue, lines, orders per order day) and customer spend (spend,
     orders, latest order date and arrival per customer) over the latest line versions."""
-    tables = OrderTotals(root)
+    tables = OrderTotals(root, buckets)
     lines = ld.parse_landing(distinct_landing(stream)).where(
         "is_valid AND order_number IS NOT NULL AND product_key IS NOT NULL")
-    lines = lines.withColumn("_ingested_us", F.unix_micros(F.col("ingested_at").cast("timestamp")))
+    lines = lines.withColumn("_ingested_us",
+                             F.unix_micros(F.col("ingested_at").cast("timestamp")))
     deltas = lines.groupBy("order_number").applyInPandasWithState(
         _deltas, DELTAS, STATE, "Update", GroupStateTimeout.NoTimeout)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = materialize(batch)
         day = batch.where(F.col("kind") == "day").select(
             "order_date", F.col("d_sales").alias("sales"), F.col("d_amounts").alias("amounts"),
             F.col("d_lines").alias("lines"), F.col("d_orders").alias("orders"))
-        days = tables.daily_parts.version(spark, before=batch_id).unionByName(day).groupBy(
-            "order_date").agg(*[F.sum(c).alias(c) for c in ("sales", "amounts", "lines",
-                                                            "orders")])
-        days = days.where(F.col("lines") > 0)
-        tables.daily_parts.write(days, batch_id)
-        current = tables.daily_parts.version(spark)
-        tables.daily.write(current.select(
-            "order_date", F.when(F.col("amounts") > 0, F.col("sales")).alias("total_sales"),
-            "lines", "orders"), batch_id)
+        days = tables.days.version(spark, before=batch_id).unionByName(day).groupBy(
+            "order_date").agg(*[F.sum(c).alias(c) for c in _SUMS])
+        tables.days.write(days.where(F.col("lines") > 0), batch_id)
 
         cust = batch.where(F.col("kind") == "customer").select(
             "customer_key", F.col("d_sales").alias("sales"), F.col("d_amounts").alias("amounts"),
@@ -158,17 +169,15 @@ def start_order_totals(stream: DataFrame, root: str, checkpoint: str,
             "last_order_date",
             F.timestamp_micros("last_ingested_us").cast("timestamp_ntz").alias(
                 "last_ingested_at"))
-        custs = tables.spend_parts.version(spark, before=batch_id).unionByName(cust).groupBy(
-            "customer_key").agg(*[F.sum(c).alias(c) for c in ("sales", "amounts", "lines",
-                                                              "orders")],
-                                F.max("last_order_date").alias("last_order_date"),
-                                F.max("last_ingested_at").alias("last_ingested_at"))
-        custs = custs.where(F.col("lines") > 0)
-        tables.spend_parts.write(custs, batch_id)
-        current = tables.spend_parts.version(spark)
-        tables.spend.write(current.select(
-            "customer_key", F.when(F.col("amounts") > 0, F.col("sales")).alias("total_spending"),
-            "orders", "last_order_date", "last_ingested_at"), batch_id)
+
+        def add(previous: DataFrame) -> DataFrame:
+            g = previous.unionByName(cust).groupBy("customer_key").agg(
+                *[F.sum(c).alias(c) for c in _SUMS],
+                F.max("last_order_date").alias("last_order_date"),
+                F.max("last_ingested_at").alias("last_ingested_at"))
+            return g.where(F.col("lines") > 0)
+
+        tables.customers.write(spark, batch_id, tables.customers.touched(cust), add)
 
     w = (deltas.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .trigger(**trigger).foreachBatch(merge))
