@@ -181,6 +181,10 @@ def pareto_products(spark, folder):
     return pr.pareto_products(_sales(spark, folder))
 
 
+def category_margin_by_year(spark, folder):
+    return pr.category_margin_by_year(_sales(spark, folder), _products(spark, folder))
+
+
 def product_lifecycle(spark, folder):
     return pr.product_lifecycle(_sales(spark, folder), _products(spark, folder))
 

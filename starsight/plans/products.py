@@ -293,6 +293,25 @@ def product_lifecycle(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def category_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and order year: revenue, cost of the units sold at the product's cost,
+    the margin and its exact share of revenue (NULL when revenue is NULL or 0).
+
+    Lines are reduced to one row per (product key, year) before the product join; the cost of
+    a product row is its cost times the units sold, and a key listed twice counts twice.
+    """
+    pre = dated(sales).groupBy("product_key", F.year("order_date").alias("order_year")).agg(
+        F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q"))
+    j = join_products(pre, products, ("category", "cost"))
+    g = j.groupBy("category", "order_year").agg(
+        F.sum("_s").alias("total_sales"),
+        F.sum(F.col("_q").cast("bigint") * F.col("cost")).alias("total_cost"))
+    margin = F.col("total_sales") - F.coalesce(F.col("total_cost"), F.lit(0))
+    return g.select("category", "order_year", "total_sales", "total_cost",
+                    margin.alias("margin"),
+                    C.exact_percent_or_null(margin, "total_sales").alias("margin_pct"))
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ------------------
 
 # Exact hundredths of a percent, rounded half away from zero, from integer arithmetic.
@@ -461,3 +480,16 @@ SELECT s.product_key, p.start_date, first_sale, last_sale, active_months, lifeti
        CAST(first_sale - p.start_date AS INTEGER) AS days_to_first_sale
 FROM s LEFT JOIN p ON s.product_key = p.product_key
 """
+
+CATEGORY_MARGIN_BY_YEAR_SQL = f"""
+WITH g AS (
+  SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year,
+         CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+         CAST(sum(CAST(f.quantity AS BIGINT) * p.cost) AS BIGINT) AS total_cost
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
+SELECT category, order_year, total_sales, total_cost,
+       total_sales - coalesce(total_cost, 0) AS margin,
+       {_percent_sql('total_sales - coalesce(total_cost, 0)', 'total_sales')} AS margin_pct
+FROM g
+"""
