@@ -124,8 +124,14 @@ def latest_versions(lines: DataFrame) -> DataFrame:
 
 
 def upsert_sales_lines(landing: DataFrame) -> DataFrame:
-    """One latest version per web-shop order line (order_number, product_key)."""
-    return latest_versions(load_sales_landing(landing))
+    """One latest version per web-shop order line (order_number, product_key).
+
+    Rows stored twice under one (source_file, line_no) are identical, so the latest-version
+    aggregate collapses them by itself and the lines need no separate de-duplication
+    shuffle.
+    """
+    parsed = parse_landing(landing).where("is_valid")
+    return latest_versions(parsed.select(*LANDING_KEY, "ingested_at", *FACT_COLUMNS))
 
 
 # -- reference SQL (DuckDB, tables registered as views under their names) ------------------
