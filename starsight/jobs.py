@@ -185,6 +185,10 @@ def category_margin_by_year(spark, folder):
     return pr.category_margin_by_year(_sales(spark, folder), _products(spark, folder))
 
 
+def order_fulfilment_sla(spark, folder):
+    return pr.order_fulfilment_sla(_sales(spark, folder), _products(spark, folder))
+
+
 def product_lifecycle(spark, folder):
     return pr.product_lifecycle(_sales(spark, folder), _products(spark, folder))
 

@@ -312,6 +312,36 @@ def category_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
                     C.exact_percent_or_null(margin, "total_sales").alias("margin_pct"))
 
 
+def order_fulfilment_sla(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and order month: orders with a line in the category, how many of them
+    shipped every such line on or before its due date, the late remainder and the on-time share.
+
+    Lines lacking an order, shipping or due date are left out. An order counts once per
+    category it touches. Lines are first reduced to one row per (category, month, order) --
+    a small group, since an order has at most a few lines -- so the only large exchange is
+    keyed by order number, which spreads evenly even when one customer places many orders.
+    """
+    s = sales.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()
+                    & F.col("due_date").isNotNull())
+    on_time = F.when(F.col("shipping_date") <= F.col("due_date"), 1).otherwise(0)
+    lines = join_products(
+        s.select("order_number", "product_key",
+                 C.month_start("order_date").alias("_month"), on_time.alias("_ok")),
+        products, ("category",))
+    orders = lines.groupBy("category", "_month", "order_number").agg(F.min("_ok").alias("_ok"))
+    g = orders.groupBy("category", "_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_ok").cast("bigint").alias("on_time_orders"))
+    return g.select(
+        "category",
+        C.iso_date_label("_month").alias("order_month"),
+        "orders",
+        "on_time_orders",
+        (F.col("orders") - F.col("on_time_orders")).alias("late_orders"),
+        (F.col("on_time_orders") / F.col("orders")).alias("on_time_share"),
+    )
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ------------------
 
 # Exact hundredths of a percent, rounded half away from zero, from integer arithmetic.
@@ -493,3 +523,16 @@ SELECT category, order_year, total_sales, total_cost,
        {_percent_sql('total_sales - coalesce(total_cost, 0)', 'total_sales')} AS margin_pct
 FROM g
 """
+
+ORDER_FULFILMENT_SLA_SQL = """
+WITH l AS (
+  SELECT p.category, date_trunc('month', f.order_date) AS m, f.order_number,
+         CASE WHEN f.shipping_date <= f.due_date THEN 1 ELSE 0 END AS ok
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL AND f.shipping_date IS NOT NULL AND f.due_date IS NOT NULL),
+o AS (SELECT category, m, order_number, min(ok) AS ok FROM l GROUP BY 1, 2, 3)
+SELECT category, strftime(m, '%Y-%m-%d') AS order_month, count(*) AS orders,
+       CAST(sum(ok) AS BIGINT) AS on_time_orders, count(*) - CAST(sum(ok) AS BIGINT) AS late_orders,
+       sum(ok) / count(*) AS on_time_share
+FROM o GROUP BY category, m
+"""
