@@ -389,6 +389,10 @@ def churn_risk_scores(spark, folder):
     return ml.churn_risk_scores(_sales(spark, folder), _customers(spark, folder))
 
 
+def customer_churn_backtest(spark, folder):
+    return ml.customer_churn_backtest(_sales(spark, folder), _customers(spark, folder))
+
+
 def product_recommendations(spark, folder):
     return ml.product_recommendations(_sales(spark, folder))
 

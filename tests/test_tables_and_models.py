@@ -118,3 +118,31 @@ def test_forecast_has_twelve_months_per_category(spark, data_dir):
     fc = jobs.monthly_sales_forecast(spark, os.path.join(data_dir, "sf0.01"))
     per = {r.category: r["count"] for r in fc.groupBy("category").count().collect()}
     assert per and all(v == 12 for v in per.values())
+
+
+def test_churn_backtest_matches_brute_force(spark, data_dir):
+    """The backtest's counts, rates, accuracy and AUC equal a pandas computation over the
+    same held-out scores; the AUC by counting every (churned, retained) pair."""
+    from starsight.plans import models
+
+    folder = os.path.join(data_dir, "sf0.001")
+    sales, customers = jobs._sales(spark, folder), jobs._customers(spark, folder)
+    got = models.customer_churn_backtest(sales, customers).toPandas()
+    last = sales.agg(F.max("order_date")).first()[0]
+    past = sales.where(F.col("order_date") <= F.add_months(F.lit(last), -12))
+    scores = models.churn_risk_scores(past, customers).select("customer_key",
+                                                             "churn_probability")
+    held = models.training_frame(sales, 12).select("customer_key", "churned")
+    pdf = scores.join(held, "customer_key").toPandas()
+    assert got["customers"].sum() == len(pdf)
+    pos = pdf.loc[pdf.churned == 1, "churn_probability"].to_numpy()
+    neg = pdf.loc[pdf.churned == 0, "churn_probability"].to_numpy()
+    wins = sum(((n < pos).sum() + 0.5 * (n == pos).sum()) for n in neg)
+    assert got["auc"].iloc[0] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-9)
+    acc = ((pdf.churn_probability >= 0.5).astype(float) == pdf.churned).mean()
+    assert got["accuracy"].iloc[0] == pytest.approx(acc)
+    pdf["band"] = (pdf.churn_probability * 10).apply(lambda v: min(int(v // 1), 9))
+    by = pdf.groupby("band").agg(n=("churned", "size"), rate=("churned", "mean"))
+    for r in got.itertuples():
+        assert by.loc[r.score_band, "n"] == r.customers
+        assert by.loc[r.score_band, "rate"] == pytest.approx(r.observed_churn_rate)
