@@ -187,24 +187,19 @@ def category_monthly_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
 def category_yoy_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly revenue per category against the category's total of the calendar year before.
 
-    The previous year is matched by value (year - 1) with a self-join of the small yearly
-    table, so a gap year gives NULL rather than an older year.
+    The previous year is the category's preceding row only when it is exactly year - 1, so
+    a gap year gives NULL rather than an older year. The window runs over the small yearly
+    table, one row per category and year, which is computed from a single read of the lines.
     """
     yearly = (
         _product_totals(dated(sales), products, [F.year("order_date").alias("order_year")])
         .groupBy("category", "order_year")
         .agg(F.sum("_sales").alias("total_sales"))
     )
-    prev = yearly.select(
-        F.col("category").alias("_pc"),
-        (F.col("order_year") + 1).alias("_py"),
-        F.col("total_sales").alias("prev_year_sales"),
-    )
-    joined = yearly.join(
-        prev,
-        yearly["category"].eqNullSafe(prev["_pc"]) & (yearly["order_year"] == prev["_py"]),
-        "left",
-    )
+    w = Window.partitionBy("category").orderBy("order_year")
+    prev = F.when(F.lag("order_year").over(w) == F.col("order_year") - 1,
+                  F.lag("total_sales").over(w))
+    joined = yearly.withColumn("prev_year_sales", prev)
     growth = C.exact_percent_or_null(
         F.col("total_sales") - F.col("prev_year_sales"), "prev_year_sales")
     return joined.select("category", "order_year", "total_sales", "prev_year_sales",
