@@ -189,6 +189,10 @@ def order_fulfilment_sla(spark, folder):
     return pr.order_fulfilment_sla(_sales(spark, folder), _products(spark, folder))
 
 
+def returns_by_category(spark, folder):
+    return pr.returns_by_category(_sales(spark, folder), _products(spark, folder))
+
+
 def product_lifecycle(spark, folder):
     return pr.product_lifecycle(_sales(spark, folder), _products(spark, folder))
 

@@ -337,6 +337,29 @@ def order_fulfilment_sla(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and order year: returned lines (negative amount), the units and revenue
+    they gave back, the gross sales of the positive lines and the returned share of them.
+
+    Lines are reduced to one row per (product key, year) before the product join, so the
+    join and the final grouping see a table that grows with the catalog, not with the lines.
+    """
+    amt = F.col("sales_amount")
+    ret = amt < 0
+    pre = dated(sales).groupBy("product_key", F.year("order_date").alias("order_year")).agg(
+        F.count(F.when(ret, 1)).alias("_n"),
+        F.sum(F.when(ret, -F.col("quantity").cast("bigint"))).alias("_u"),
+        F.sum(F.when(ret, -amt.cast("bigint"))).alias("_r"),
+        F.sum(F.when(amt > 0, amt)).alias("_g"))
+    g = join_products(pre, products, ("category",)).groupBy("category", "order_year").agg(
+        F.sum("_n").alias("return_lines"),
+        F.coalesce(F.sum("_u"), F.lit(0)).cast("bigint").alias("returned_units"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("returned_amount"),
+        F.coalesce(F.sum("_g"), F.lit(0)).cast("bigint").alias("gross_sales"))
+    return g.withColumn("return_rate", F.when(
+        F.col("gross_sales") != 0, F.col("returned_amount") / F.col("gross_sales")))
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ------------------
 
 # Exact hundredths of a percent, rounded half away from zero, from integer arithmetic.
@@ -531,3 +554,19 @@ SELECT category, strftime(m, '%Y-%m-%d') AS order_month, count(*) AS orders,
        sum(ok) / count(*) AS on_time_share
 FROM o GROUP BY category, m
 """
+
+RETURNS_BY_CATEGORY_SQL = """
+WITH g AS (
+  SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year,
+         count(*) FILTER (WHERE f.sales_amount < 0) AS return_lines,
+         CAST(coalesce(-sum(f.quantity) FILTER (WHERE f.sales_amount < 0), 0) AS BIGINT)
+           AS returned_units,
+         CAST(coalesce(-sum(f.sales_amount) FILTER (WHERE f.sales_amount < 0), 0) AS BIGINT)
+           AS returned_amount,
+         CAST(coalesce(sum(f.sales_amount) FILTER (WHERE f.sales_amount > 0), 0) AS BIGINT)
+           AS gross_sales
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN gross_sales <> 0 THEN returned_amount / gross_sales END AS return_rate
+FROM g
+"""

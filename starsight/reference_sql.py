@@ -37,6 +37,7 @@ REFERENCE_SQL = {
     "product_lifecycle": products.PRODUCT_LIFECYCLE_SQL,
     "category_margin_by_year": products.CATEGORY_MARGIN_BY_YEAR_SQL,
     "order_fulfilment_sla": products.ORDER_FULFILMENT_SLA_SQL,
+    "returns_by_category": products.RETURNS_BY_CATEGORY_SQL,
     "customer_lifetime": customers.CUSTOMER_LIFETIME_SQL,
     "customer_segments": customers.CUSTOMER_SEGMENTS_SQL,
     "customer_segment_counts": customers.CUSTOMER_SEGMENT_COUNTS_SQL,
