@@ -240,6 +240,10 @@ def top_customers_by_year(spark, folder):
     return cu.top_customers_by_year(_sales(spark, folder))
 
 
+def customer_reactivation(spark, folder):
+    return cu.customer_reactivation(_sales(spark, folder))
+
+
 def days_between_orders(spark, folder):
     return cu.days_between_orders(_sales(spark, folder))
 

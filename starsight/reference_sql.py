@@ -50,6 +50,7 @@ REFERENCE_SQL = {
     "new_and_returning_customers": customers.NEW_AND_RETURNING_CUSTOMERS_SQL,
     "repeat_purchase_rate": customers.REPEAT_PURCHASE_RATE_SQL,
     "days_between_orders": customers.DAYS_BETWEEN_ORDERS_SQL,
+    "customer_reactivation": customers.CUSTOMER_REACTIVATION_SQL,
     "rfm_scores": customers.RFM_SCORES_SQL,
     "top_customers_by_year": customers.TOP_CUSTOMERS_BY_YEAR_SQL,
     "customer_concentration": customers.CUSTOMER_CONCENTRATION_SQL,
