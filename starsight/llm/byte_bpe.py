@@ -13,20 +13,25 @@ ones make up most of a corpus. Texts with other blanks are split by the pattern
 from __future__ import annotations
 
 import base64
-import heapq
 import re
 import sys
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from starsight.llm.batches import id_and_text, slices, with_id
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 700_000
+#: Words that share one inverted index.
+WORDS_AT_ONCE = 8_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,9 +74,10 @@ class Encoder:
         if len(self.known) > CACHE_ENTRIES:
             self.known = {}
         known = self.known
-        new = set().union(*cut).difference(known)
+        new = set(filterfalse(known.__contains__, chain.from_iterable(cut)))
         self._learn(new)
-        out = [np.frombuffer(b"".join([known[p] for p in pieces]), np.int32) for pieces in cut]
+        find = known.__getitem__
+        out = [np.frombuffer(b"".join(map(find, pieces)), np.int32) for pieces in cut]
         for piece in new:
             if len(piece) > 64:
                 known.pop(piece, None)
@@ -90,7 +96,8 @@ class Encoder:
         """The ids of each word as 32-bit integers, merges applied in rank order over all."""
         whole = [self.ranks.get(word) for word in words]
         rest = [word for word, rank in zip(words, whole, strict=True) if rank is None]
-        merged = iter(self._merge_all(rest) if rest else ())
+        merged = (ids for i in range(0, len(rest), WORDS_AT_ONCE)
+                  for ids in self._merge_all(rest[i:i + WORDS_AT_ONCE]))
         return [next(merged) if rank is None else rank.to_bytes(4, sys.byteorder)
                 for rank in whole]
 
@@ -110,9 +117,9 @@ class Encoder:
             if merge >= 0:
                 index.setdefault(merge, []).append(at)
         queue = list(index)
-        heapq.heapify(queue)
+        heapify(queue)
         while queue:
-            merge = heapq.heappop(queue)
+            merge = heappop(queue)
             positions = index.pop(merge)
             positions.sort()
             for i, at in enumerate(positions):
@@ -122,20 +129,24 @@ class Encoder:
                 right = after[gone]
                 symbol[at], symbol[gone], merge_at[gone] = merge, -2, -1
                 after[at], before[right] = right, at
-                lower = False
-                for place, key in ((at, merge * width + symbol[right]),
-                                   (left, symbol[left] * width + merge)):
-                    new = merge_at[place] = get(key, -1)
-                    if new >= 0:
-                        lower |= new < merge
-                        if new in index:
-                            index[new].append(place)
-                        else:
-                            index[new] = [place]
-                            heapq.heappush(queue, new)
+                new = merge_at[at] = get(merge * width + symbol[right], -1)
+                if new >= 0:
+                    if new in index:
+                        index[new].append(at)
+                    else:
+                        index[new] = [at]
+                        heappush(queue, new)
+                near = merge_at[left] = get(symbol[left] * width + merge, -1)
+                if near >= 0:
+                    if near in index:
+                        index[near].append(left)
+                    else:
+                        index[near] = [left]
+                        heappush(queue, near)
+                lower = 0 <= new < merge or 0 <= near < merge
                 if lower and i + 1 < len(positions):  # the lower merge comes first
                     if merge not in index:
-                        heapq.heappush(queue, merge)
+                        heappush(queue, merge)
                     index.setdefault(merge, []).extend(positions[i + 1:])
                     break
         left_over = np.array(symbol, np.int32)
@@ -149,6 +160,12 @@ class Encoder:
         return b"".join([self.tokens[i] for i in ids.tolist()])
 
 
+@lru_cache(maxsize=1)
+def _encoder(ranks: Broadcast, pattern: str) -> Encoder:
+    """One encoder per Python worker and table, which keeps the words of its earlier tasks."""
+    return Encoder(ranks.value, pattern)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
                      text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
     """One row per document: its id, its token ``ids``, and ``decoded``, the bytes that the ids
@@ -161,7 +178,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value, pattern)
+        encoder = _encoder(ranks, pattern)
         for part in slices(batches):
             ids = encoder.encode(part.column("text").to_pylist())
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)

@@ -14,54 +14,46 @@ pattern. Every piece thus finds its sequence and its place there alone.
 from __future__ import annotations
 
 import bisect
+import json
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starsight.llm.batches import id_and_text, slices, with_id
-from starsight.llm.byte_bpe import cut_at_blanks
+from starsight.llm.byte_bpe import PATTERN
+from starsight.llm.token_counts import shown_bytes
 
-CACHE_ENTRIES = 400_000
 SALTS = 64
 
 
-class CachedTokenizer:
-    """Ids by the ``tokenizers`` library, remembered for the pieces between blanks.
+def load_tokenizer(definition: str) -> tiktoken.Encoding:
+    """The encoder of a ``tokenizers`` file with a byte-level BPE model and no normalizer.
 
-    Texts are cut where the byte-level split pattern always starts a word; a text that holds a
-    special token is encoded whole.
+    Its vocabulary in the order of its ids is a rank table, which ``tiktoken`` applies several
+    times faster with the same ids. Special tokens inside texts count as such, as the file says.
     """
+    spec = json.loads(definition)
+    byte_of = {chr(shown): byte for byte, shown in shown_bytes().items()}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): rank
+             for token, rank in spec["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens=special)
 
-    def __init__(self, definition: str):
-        self.library = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [[text] if any(s in text for s in self.special) else cut_at_blanks(text)
-               for text in texts]
-        if len(self.known) > CACHE_ENTRIES:
-            self.known = {}
-        known = self.known
-        new = list(set().union(*cut).difference(known))
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            for piece, found in zip(some, self.library.encode_batch_fast(
-                    some, add_special_tokens=False), strict=True):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-        out = [b"".join([known[p] for p in pieces]) for pieces in cut]
-        for piece in new:
-            if len(piece) > 64:
-                del known[piece]
-        return out
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: Broadcast) -> tiktoken.Encoding:
+    """One tokenizer per Python worker."""
+    return load_tokenizer(definition.value)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
@@ -78,11 +70,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(definition.value)
+        tokenizer = _tokenizer(definition)
         for part in slices(batches):
             rows, owner = [], []
-            for i, ids in enumerate(tokenizer.encode(part.column("text").to_pylist())):
-                ids += end
+            for i, text in enumerate(part.column("text").to_pylist()):
+                ids = tokenizer.encode_to_numpy(text, allowed_special="all")
+                ids = ids.astype("<u4").tobytes() + end
                 size = len(ids) // 4
                 stops = list(range(size, 0, -capacity))[::-1]
                 for piece, (start, stop) in enumerate(zip([0, *stops], stops, strict=False)):

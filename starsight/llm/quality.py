@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -61,6 +62,12 @@ class Vocabulary(dict):
         return both % WORDS, both // WORDS
 
 
+@lru_cache(maxsize=1)
+def _vocabulary() -> Vocabulary:
+    """One vocabulary per Python worker, which keeps the words of its earlier tasks."""
+    return Vocabulary()
+
+
 def index_vectors(rows: int, seed: int) -> np.ndarray:
     """Sparse random index vectors: each has four ones and four minus ones."""
     rng = np.random.default_rng(seed)
@@ -75,7 +82,7 @@ def context_vectors(texts: DataFrame) -> np.ndarray:
     """The vector of each word number: its own index vector and the mean one of its neighbours,
     added up over all ``texts`` by Spark."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, index = Vocabulary(), index_vectors(WORDS, 1)
+        vocabulary, index = _vocabulary(), index_vectors(WORDS, 1)
         total, seen = np.zeros((WORDS, DIM)), np.zeros(WORDS, np.int64)
         for part in slices(batches):
             for text in part.column("text").to_pylist():
@@ -190,7 +197,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     sent = docs.sparkSession.sparkContext.broadcast(words)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, shapes = Vocabulary(), index_vectors(SHAPES, 2)
+        vocabulary, shapes = _vocabulary(), index_vectors(SHAPES, 2)
         for part in slices(batches):
             x = [features(t, vocabulary, sent.value, shapes)
                  for t in part.column("text").to_pylist()]
@@ -216,7 +223,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, shapes = Vocabulary(), index_vectors(SHAPES, 2)
+        vocabulary, shapes = _vocabulary(), index_vectors(SHAPES, 2)
         words, network = sent.value
         for part in slices(batches):
             x = np.stack([features(t, vocabulary, words, shapes)

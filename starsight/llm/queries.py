@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsight.llm import byte_bpe, packing, personal_data, quality, token_counts, warc
+from starsight.llm import (byte_bpe, exact_topk, multiprobe, packing, personal_data, quality,
+                           token_counts, warc)
 from starsight.session import ensure_checkpoint_dir
 
 CONTEXT_TOKENS = 2048
@@ -88,3 +89,17 @@ def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def search_exactly(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector, on components in units of 1/1024."""
+    rows = _read(spark, folder, "embeddings").select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("embedding"))
+    found = exact_topk.search(rows.where("vec_id % 100 = 0"), rows, 10)
+    return found.withColumn("score", F.col("score").cast("bigint"))
+
+
+def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty nearest neighbours of every twentieth vector."""
+    rows = _read(spark, folder, "embeddings")
+    return multiprobe.search(rows.where("vec_id % 20 = 0"), rows, 20)

@@ -17,11 +17,13 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -37,12 +39,12 @@ _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
-def _printable_bytes() -> dict[int, int]:
+def shown_bytes() -> dict[int, int]:
     """Byte-level vocabularies write visible Latin-1 characters as themselves and every other
     byte as the next character from 256 on."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in visible]
-    return {b: 256 + i for i, b in enumerate(hidden)}
+    return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
 
 
 class Transducer:
@@ -146,7 +148,7 @@ class TokenCounter(dict):
                   for m in model["merges"]]
         self.transducer = Transducer(merges, model["end_of_word_suffix"])
         self.library = Tokenizer.from_str(definition)
-        self.shown = _printable_bytes()
+        self.shown = shown_bytes()
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
@@ -203,6 +205,12 @@ class TokenCounter(dict):
         return maps[0].count + sum(self[w] for w in (maps[0].head, maps[0].tail) if w)
 
 
+@lru_cache(maxsize=1)
+def _counter(definition: Broadcast) -> TokenCounter:
+    """One counter per Python worker and tokenizer, which keeps the words of its earlier tasks."""
+    return TokenCounter(definition.value)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_bytes`` (UTF-8) and ``n_tokens`` of the whole text.
@@ -215,7 +223,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(definition.value)
+        counter = _counter(definition)
         for part in slices(batches):
             texts = part.column("text")
             counts = [counter.count_text(t) for t in texts.to_pylist()]
