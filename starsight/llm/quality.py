@@ -19,6 +19,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -234,3 +235,18 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     return id_and_text(docs, id_col, text_col).mapInArrow(
         score, with_id(docs, id_col, "score double"))
+
+
+def keep_good_texts(docs: DataFrame, model: QualityModel, least: float = 0.3,
+                    text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose text scores at least ``least``."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        vocabulary, shapes = _vocabulary(), index_vectors(SHAPES, 2)
+        words, network = sent.value
+        return pd.Series(network.probability(np.stack(
+            [features(t or "", vocabulary, words, shapes) for t in texts])), texts.index)
+
+    return docs.where(score(docs[text_col]) >= least)

@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsight.llm import (byte_bpe, exact_topk, multiprobe, packing, personal_data, quality,
-                           token_counts, warc)
+from starsight.llm import (byte_bpe, exact_topk, jaccard_join, multiprobe, packing, personal_data,
+                           quality, token_counts, warc)
 from starsight.session import ensure_checkpoint_dir
 
 CONTEXT_TOKENS = 2048
@@ -103,3 +103,8 @@ def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """About the twenty nearest neighbours of every twentieth vector."""
     rows = _read(spark, folder, "embeddings")
     return multiprobe.search(rows.where("vec_id % 20 = 0"), rows, 20)
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of every document among those linked by four fifths of their word shingles."""
+    return jaccard_join.find_components(_read(spark, folder, "documents"))
