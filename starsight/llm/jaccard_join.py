@@ -8,11 +8,14 @@ pivots, every region is joined on its own, and what is linked anywhere is one co
    few of both. The nodes that share such a shingle lie in the region of its pivot, the smallest
    node among them. A node near several pivots is replicated to each of their regions, so every
    pair that can link meets in one region at least.
-2. A region is ordered by the distance to its pivot. Nodes linked to the pivot are one component
+2. Each set also has a sketch, its number of shingles in each of a few cells. The city-block
+   distance of two sketches is at most the number of shingles by which the sets differ. Nodes
+   whose sketch is too far from all others of their region leave it, before any set is moved.
+3. A region is ordered by the distance to its pivot. Nodes linked to the pivot are one component
    and need no comparison among themselves. Each other node becomes the next pivot of what is
    left, and meets only the nodes whose distance to the first pivot differs by no more than the
    threshold: by the triangle inequality no other can link.
-3. The links of all regions are contracted to components.
+4. The links of all regions are contracted to components.
 
 A region too large for one task is dealt in blocks, and each pair of blocks is joined as a region.
 """
@@ -25,8 +28,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsight.llm.batches import id_and_text, slices, with_id
 
@@ -34,6 +38,8 @@ from starsight.llm.batches import id_and_text, slices, with_id
 COUNTERS, COUNTERS_IN_ROW = 1 << 21, 1 << 14
 #: Bits of the filter of documents whose sets are needed.
 FILTER_BITS = 1 << 24
+#: Nodes of a region that are compared by their sketches; larger regions keep all.
+SKETCHED_NODES = 20_000
 #: Shingles of a region that one task takes.
 REGION_SHINGLES = 4_000_000
 
@@ -108,17 +114,25 @@ def first_shingles(shingles: np.ndarray, counts: np.ndarray, rule: Rule) -> np.n
     return shingles[np.argsort(seen, kind="stable")[:rule.prefix(len(shingles))]]
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The number of shingles in each cell; 64 cells or, for large sets, one per 8 shingles."""
+    cells = 1 << max(6, (len(shingles) // 8).bit_length())
+    counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
 def describe(texts: DataFrame, counts: np.ndarray, rule: Rule) -> DataFrame:
-    """Per document: ``id``, ``node`` (a digest of its set), ``size`` and its ``first`` shingles.
+    """Per document: ``id``, ``node`` (a digest of its set), ``size``, its ``first`` shingles and
+    its ``sketch``.
 
-    Of equal sets within a task only one states its first shingles.
+    Of equal sets within a task only one states the last two.
     """
     sent = texts.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part in slices(batches):
-            node, size, first = [], [], []
+            node, size, first, sketches = [], [], [], []
             for text in part.column("text").to_pylist():
                 found = shingle_set(text, rule.words)
                 digest = xxhash.xxh3_64_intdigest(found.tobytes()) >> 1
@@ -127,23 +141,87 @@ def describe(texts: DataFrame, counts: np.ndarray, rule: Rule) -> DataFrame:
                 node.append(digest)
                 size.append(len(found))
                 first.append(first_shingles(found, sent.value, rule).view(np.int64)
-                             if fresh else [])
+                             if fresh else None)
+                sketches.append(sketch(found).tobytes() if fresh else None)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(node, pa.int64()), pa.array(size, pa.int64()),
-                 pa.array(first, pa.list_(pa.int64()))], ["id", "node", "size", "first"])
+                 pa.array(first, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["id", "node", "size", "first", "sketch"])
 
     return texts.mapInArrow(run, with_id(
-        texts, "id", "node bigint, size bigint, first array<bigint>"))
-
-
-def place_in_regions(described: DataFrame) -> DataFrame:
-    """The regions of every node that shares a first shingle with another: ``region``, ``node``
-    and ``size``."""
-    held = described.select("node", "size", F.explode("first").alias("shingle"))
-    of_shingle = held.groupBy("shingle").agg(F.min("node").alias("region"),
-                                             F.max("node").alias("last"))
-    shared = of_shingle.where("region < last").select("shingle", "region")
-    return held.join(shared, "shingle").select("region", "node", "size").distinct()
+        texts, "id", "node bigint, size bigint, first array<bigint>, sketch binary"))
+
+
+def can_link(sizes: np.ndarray, sketches: list[np.ndarray], rule: Rule) -> np.ndarray:
+    """Which sets of a region may link with another, as far as their sketches tell."""
+    by_cells: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    cells = np.array([len(s) for s in sketches])
+    for n in np.unique(cells).tolist():
+        rows = np.flatnonzero(cells == n)
+        by_cells[n] = rows, np.stack([sketches[i] for i in rows]).astype(np.int32)
+    most = (100 - rule.percent) / (100 + rule.percent)  # differing shingles, by both sizes
+    kept = np.zeros(len(sizes), bool)
+    for i in range(len(sizes)):
+        if kept[i]:
+            continue
+        own = sketches[i].astype(np.int32)
+        for n, (rows, matrix) in by_cells.items():
+            if not len(own) // 2 <= n <= len(own) * 2:
+                continue  # their sizes are too different
+            few = min(n, len(own))
+            apart = np.abs(matrix.reshape(len(rows), -1, few).sum(axis=1)
+                           - own.reshape(-1, few).sum(axis=0)).sum(axis=1)
+            near = rows[apart <= most * (sizes[rows] + sizes[i]) + 1e-6]
+            near = near[near != i]
+            if len(near):
+                kept[near] = kept[i] = True
+    return kept
+
+
+def place_in_regions(described: DataFrame, rule: Rule) -> DataFrame:
+    """The regions of every node that may link with another: ``region``, ``node``, ``size`` and
+    ``id``, a document with that set."""
+    held = described.select("node", F.explode("first").alias("shingle"))
+    of_shingle = Window.partitionBy("shingle")
+    regions = held.select("node", F.min("node").over(of_shingle).alias("region"),
+                          F.max("node").over(of_shingle).alias("last")).where(
+        "region < last").select("region", "node").distinct()
+    nodes = described.where("sketch is not null").select(
+        "node", "size", "id", "sketch").dropDuplicates(["node"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, ["region"]):
+            if group.num_rows <= SKETCHED_NODES:
+                sketches = [np.frombuffer(s, np.uint8) for s in group.column("sketch").to_pylist()]
+                group = group.filter(pa.array(can_link(group.column("size").to_numpy(), sketches,
+                                                       rule)))
+            if group.num_rows:
+                yield from group.drop_columns(["sketch"]).to_batches()
+
+    return regions.join(nodes, "node").select("region", "node", "size", "id", "sketch").repartition(
+        "region").sortWithinPartitions("region").mapInArrow(choose, StructType(
+            StructType.fromDDL("region bigint, node bigint, size bigint").fields
+            + [described.schema["id"]]))
+
+
+def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each key, from batches in which equal keys follow each other."""
+    open_group: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(k).to_numpy() for k in keys])
+        cuts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
+        for start, stop in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            key = values[:, start].tolist()
+            if open_group and key != last:
+                yield pa.Table.from_batches(open_group)
+                open_group = []
+            last = key
+            open_group.append(batch.slice(start, stop - start))
+    if open_group:
+        yield pa.Table.from_batches(open_group)
 
 
 # -- joining a region -----------------------------------------------------------------------
@@ -192,28 +270,17 @@ def join_region(sets: list[np.ndarray], rule: Rule) -> np.ndarray:
 def join_regions(members: DataFrame, rule: Rule) -> DataFrame:
     """Links (``a``, ``b``) that connect the components of each region. ``members`` holds
     ``region``, ``low``, ``high``, ``node`` and ``shingles``, sorted by region within partitions."""
-    def links(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        root = nodes[join_region(sets, rule)]
-        apart = root != nodes
-        return nodes[apart], root[apart]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, nodes, sets, found = None, [], [], []
-        for batch in slices(batches, "shingles"):
-            columns = (batch.column(c).to_pylist() for c in
-                       ("region", "low", "high", "node", "shingles"))
-            for *region, node, shingles in zip(*columns, strict=True):
-                if region != current:
-                    if len(nodes) > 1:
-                        found.append(links(np.array(nodes), sets))
-                    current, nodes, sets = region, [], []
-                nodes.append(node)
-                sets.append(np.frombuffer(shingles, np.uint64))
-        if len(nodes) > 1:
-            found.append(links(np.array(nodes), sets))
+        found = []
+        for group in groups(slices(batches, "shingles"), ["region", "low", "high"]):
+            if group.num_rows > 1:
+                nodes = group.column("node").to_numpy()
+                root = nodes[join_region([np.frombuffer(x, np.uint64) for x in
+                                          group.column("shingles").to_pylist()], rule)]
+                found.append(np.stack([nodes, root])[:, root != nodes])
         if found:
-            a, b = map(np.concatenate, zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))),
+                                             ["a", "b"])
 
     return members.mapInArrow(run, "a bigint, b bigint")
 
@@ -266,8 +333,8 @@ def find_components(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id"
     """
     texts = id_and_text(docs, id_col, text_col)
     described = describe(texts, count_shingles(texts, rule), rule).checkpoint()
-    regions = place_in_regions(described).checkpoint()
-    joined = components(join_regions(_members(texts, described, regions, rule), rule))
+    regions = place_in_regions(described, rule).checkpoint()
+    joined = components(join_regions(_members(texts, regions, rule), rule))
 
     roots = described.select("id", "node", "size").join(joined, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
@@ -277,13 +344,11 @@ def find_components(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id"
         F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _members(texts: DataFrame, described: DataFrame, regions: DataFrame, rule: Rule) -> DataFrame:
+def _members(texts: DataFrame, regions: DataFrame, rule: Rule) -> DataFrame:
     """Every node of every region with its shingles, which one document per node supplies."""
     spark = texts.sparkSession
-    suppliers = described.join(regions.select("node").distinct(), "node").groupBy("node").agg(
-        F.min("id").alias("id"))
-    suppliers = suppliers.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-                                     .cast("int")).checkpoint()
+    suppliers = regions.select("node", "id").distinct().withColumn(
+        "bit", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int"))
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(FILTER_BITS, bool)
