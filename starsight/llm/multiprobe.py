@@ -34,7 +34,7 @@ class Tables(NamedTuple):
     directions: int = 2
     slots: int = 4
     reach: float = 1.1
-    success: float = 0.7
+    success: float = 0.8
     seed: int = 11
 
 
