@@ -64,12 +64,16 @@ def whole_years(first: Column | str, last: Column | str) -> Column:
 def exact_percent(part: Column | str, whole: Column | str) -> Column:
     """``part x 100 / whole`` rounded to 2 places, halves away from zero, as decimal(38,2).
 
-    Both sides are cast to decimal(21,0) first: a bare decimal would overflow on large totals
-    and a decimal(38,0) quotient keeps too few places to round correctly. Division by zero
-    raises under ANSI mode, as a zero total is an error in the reports.
+    Both sides are whole numbers. The hundredths of a percent come from one whole-number division
+    of (2 x 10000 x part + whole) by 2 x whole, so no quotient is ever cut before it is rounded.
+    Division by zero raises under ANSI mode, as a zero total is an error in the reports.
     """
-    num = col(part).cast("decimal(21,0)") * F.lit(100).cast("decimal(3,0)")
-    return F.round(num / col(whole).cast("decimal(21,0)"), 2).cast("decimal(38,2)")
+    p, w = (col(x).cast("decimal(20,0)") for x in (part, whole))
+    two = F.lit(2).cast("decimal(1,0)")
+    doubled = F.abs(p) * F.lit(20_000).cast("decimal(5,0)") + F.abs(w)
+    hundredths = F.call_function("div", doubled, F.abs(w) * two).cast("decimal(19,0)")
+    sign = F.when((p < 0) == (w < 0), 1).otherwise(-1).cast("decimal(1,0)")
+    return (sign * hundredths * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,2)")
 
 
 def exact_percent_or_null(part: Column | str, whole: Column | str) -> Column:

@@ -8,17 +8,19 @@ The folder holds one ``<table>.parquet`` per table of the star schema and of its
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsight.plans import customers as cu
 from starsight.plans import estimates as es
+from starsight.plans import loads as lo
 from starsight.plans import models as ml
 from starsight.plans import orders as od
 from starsight.plans import products as pr
 from starsight.plans import publishing as pb
 from starsight.plans import quality as qa
 from starsight.plans import trends as tr
-from starsight.sources import changes as ch
 from starsight.sources import feed as fd
 from starsight.sources import landing as ld
 from starsight.sources.tables import read_star, read_table
@@ -319,8 +321,14 @@ def _changes(spark, folder):
     return read_table(spark, folder, "customer_updates")
 
 
+def _loaded(folder: str, table: str) -> str:
+    """The catalog name of ``table`` as loaded from ``folder``: each folder fills its own tables."""
+    return f"loaded_{zlib.crc32(folder.rstrip('/').encode()):08x}.{table}"
+
+
 def load_sales_landing(spark, folder):
-    return ld.load_sales_landing(_landing(spark, folder))
+    return lo.run_sales_landing_load(_landing(spark, folder), _loaded(folder, "web_sales"),
+                                     _loaded(folder, "web_sales_rejects"))
 
 
 def landing_rejects(spark, folder):
@@ -332,11 +340,12 @@ def landing_lateness(spark, folder):
 
 
 def upsert_sales_lines(spark, folder):
-    return ld.upsert_sales_lines(_landing(spark, folder))
+    return lo.run_sales_lines_merge(_landing(spark, folder), _loaded(folder, "web_sales_lines"))
 
 
 def load_products_csv(spark, folder):
-    return fd.load_products_csv(_feed(spark, folder))
+    return lo.run_feed_load(_feed(spark, folder), _loaded(folder, "product_feed_lines"),
+                            _loaded(folder, "product_feed_rejects"))
 
 
 def product_feed_rejects(spark, folder):
@@ -344,15 +353,18 @@ def product_feed_rejects(spark, folder):
 
 
 def upsert_products_from_feed(spark, folder):
-    return fd.upsert_products_from_feed(_products(spark, folder), _feed(spark, folder))
+    return lo.run_products_load(_products(spark, folder), _feed(spark, folder),
+                                _loaded(folder, "dim_products"),
+                                _loaded(folder, "product_feed_rejects"))
 
 
 def apply_customer_updates(spark, folder):
-    return ch.apply_customer_updates(_customers(spark, folder), _changes(spark, folder))
+    return lo.run_customer_updates(_customers(spark, folder), _changes(spark, folder),
+                                   _loaded(folder, "dim_customers"))
 
 
 def customer_history(spark, folder):
-    return ch.customer_history(_changes(spark, folder))
+    return lo.run_customer_history(_changes(spark, folder), _loaded(folder, "customer_history"))
 
 
 # -- estimates and samples ------------------------------------------------------------------

@@ -23,8 +23,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     Solves r(p) = (1 - d) / n + d * sum over edges q->p of r(q) * w(q, p) / W(q), with W(q)
     the total weight leaving q and n the number of nodes with an outgoing edge. Every node is
     expected to have one (undirected graphs given as both directions satisfy this), so ranks
-    keep summing to 1. Iterates until the L1 change between iterations is below
-    ``tolerance`` or ``max_iterations`` is reached. Returns ``product_key`` and ``rank``.
+    keep summing to 1. Iterates until the L1 change between iterations is below ``tolerance``;
+    raises an error if ``max_iterations`` do not reach it. Returns ``product_key`` and ``rank``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
@@ -42,13 +42,14 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
         new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
             "node", (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"))
-        if i % CHECK_EVERY == 0:
-            new = new.checkpoint()
-            delta = (new.alias("a").join(ranks.alias("b"), "node")
-                     .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
-            ranks = new
-            if delta is not None and delta < tolerance:
-                break
-        else:
-            ranks = new
-    return ranks.select(F.col("node").alias("product_key"), "rank")
+        if i % CHECK_EVERY:
+            # The check below compares with the last of these, so it is stored too.
+            ranks = new.checkpoint() if i % CHECK_EVERY == CHECK_EVERY - 1 else new
+            continue
+        new = new.checkpoint()
+        delta = (new.alias("a").join(ranks.alias("b"), "node")
+                 .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
+        ranks = new
+        if delta < tolerance:
+            return ranks.select(F.col("node").alias("product_key"), "rank")
+    raise RuntimeError(f"ranks still change after {max_iterations} iterations")

@@ -7,8 +7,10 @@ here gives the same result in three distributed steps:
 1. range-partition the rows on ``(group, order)`` so each task holds a contiguous slice;
 2. number and sum the rows inside each slice;
 3. add the counts and sums of the earlier slices of the same group, taken from a table with
-   one row per (slice, group) that is small by construction (at most partitions + groups
-   rows), so it is broadcast without risk.
+   one row per (slice, group), at most partitions + groups rows.
+
+The slice of each row is stored once with the row. Partitioning by range twice would draw two
+samples and could cut the slices at different places.
 """
 
 from __future__ import annotations
@@ -30,11 +32,9 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], value: str,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The input is read by the range sampling, the local pass and the slice totals; computing
-    # it once keeps an expensive input (an aggregate of all sale lines) from running thrice.
-    df = materialize(df)
     grp = [F.col(g) for g in group]
-    ranged = df.repartitionByRange(n, *grp, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *grp, *order).withColumn(
+        "_slice", F.spark_partition_id()))
     local = Window.partitionBy("_slice", *grp).orderBy(*order)
     local_rows = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_lpos", F.row_number().over(local)).withColumn(
@@ -51,8 +51,7 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], value: str,
         F.sum("_s").over(before).alias("_off_s"),
     )
     keys = ["_slice", *group]
-    # The offsets table has at most one row per (slice, group): a proven bound, so broadcast.
-    joined = ranged.join(F.broadcast(offsets), keys, "left")
+    joined = ranged.join(offsets, keys, "left")
     cum = F.when(
         F.col("_lsum").isNull() & F.col("_off_s").isNull(), F.lit(None)
     ).otherwise(F.coalesce(F.col("_lsum"), F.lit(0)) + F.coalesce(F.col("_off_s"), F.lit(0)))
@@ -76,10 +75,10 @@ def exact_median(df: DataFrame, value: str, group: Sequence[str] = (),
     acc = ordered_prefix(hist, [F.col(value).asc()], "_c", group=group,
                          partitions=partitions, cumulative="_cum")
     if group:
-        totals = hist.groupBy(*group).agg(F.sum("_c").alias("n"))
+        totals = acc.groupBy(*group).agg(F.sum("_c").alias("n"))
         acc = acc.join(totals, list(group), "inner")
     else:
-        acc = acc.withColumn("n", hist.agg(F.sum("_c")).scalar())
+        acc = acc.withColumn("n", acc.agg(F.sum("_c")).scalar())
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.floor(F.col("n") / 2) + 1
     start = F.col("_cum") - F.col("_c")

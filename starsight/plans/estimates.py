@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,12 +86,19 @@ def approx_heavy_products(sales: DataFrame, support: float = 0.01, error: float
 
 def sample_sales_by_category(sales: DataFrame, products: DataFrame, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
-    """A Bernoulli sample of sale lines, each kept with probability ``fraction`` independently
-    of the others, so every category, the NULL one included, keeps about that share.
-
-    The random draw is made on the scanned lines before the product join, so it depends only
-    on the input files and the seed, not on how the join shuffles rows.
+    """A Bernoulli sample of sale lines with their category, each kept with probability
+    ``fraction`` independently of the others, so every category, the NULL one included, keeps
+    about that share.
+
+    ``sales`` must be read from Parquet files: the draw is a hash of the seed, the line's file
+    name and position there, and the number of the product row it is joined with. It is the same
+    however the files are split into tasks, and both rows of a product listed twice are drawn
+    on their own.
     """
-    drawn = sales.withColumn("_u", F.rand(seed))
-    kept = drawn.where(F.col("_u") < fraction).drop("_u")
-    return join_products(kept, products, ("category",))
+    at = sales.select("*", F.col("_metadata.file_name").alias("_file"),
+                      F.col("_metadata.row_index").alias("_row"))
+    copy = F.row_number().over(Window.partitionBy("product_key").orderBy("category"))
+    joined = join_products(at, products.withColumn("_copy", copy), ("category", "_copy"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_file", "_row", F.coalesce("_copy", F.lit(0))),
+                   F.lit(1 << 53)) / float(1 << 53)
+    return joined.where(drawn < fraction).drop("_file", "_row", "_copy")

@@ -1,23 +1,23 @@
 """Load steps that store what the parsers and merges compute.
 
-* Web-shop lines are appended to a sales table partitioned by load: each run adds one
-  partition holding only the lines whose (source_file, line_no) the table does not hold yet,
-  so a rerun, or a run restarted after a stop, loads no line twice. The check reads only the
-  two key columns of the table. Invalid lines go to a quarantine table the same way.
-* The product and customer tables, the line versions and the customer history are rewritten
-  as a new version and switched in the catalog in one step (see :mod:`starsight.sinks`); the
-  merges are idempotent, so applying the same input again gives the same table.
+* Web-shop lines are appended to a sales table partitioned by load: each run adds one partition
+  holding only the lines whose (source_file, line_no) the table does not hold yet, so a rerun, or
+  a run restarted after a stop, loads no line twice. Invalid lines go to a quarantine table the
+  same way.
+* The product and customer tables, the line versions and the customer history are written as a
+  new version and switched in the catalog in one step (see :mod:`starsight.sinks`); the merges are
+  idempotent, so applying the same input again gives the same table.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsight.sinks import _quote, publish_table, warehouse_dir
+from starsight.operators.ordering import materialize
+from starsight.sinks import _quote, create_namespace_of, publish_table
 from starsight.sources import changes as ch
 from starsight.sources import feed as fd
 from starsight.sources import landing as ld
@@ -25,35 +25,29 @@ from starsight.sources import landing as ld
 LOAD_COLUMN = "load_id"
 
 
-def append_new(df: DataFrame, table: str, keys: list[str], base: str | None = None) -> int:
+def append_new(df: DataFrame, table: str, keys: list[str], base: str | None = None) -> None:
     """Append the rows of ``df`` whose ``keys`` are not in ``table`` as one new partition.
 
-    Returns the number of rows appended. The partition becomes visible in one catalog change
-    after its files are committed, so a stopped run appends nothing.
+    The insert becomes visible when Spark commits it, so a stopped run appends nothing. Only keys
+    between the smallest and the largest first key of ``df`` are compared: that range is pushed to
+    the scan, which skips the files of loads outside of it.
     """
     spark = df.sparkSession
-    base = base or warehouse_dir(spark)
-    namespace, _, _ = table.rpartition(".")
-    if namespace:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    root = os.path.join(base, table.replace(".", os.sep))
+    create_namespace_of(spark, table)
     q = _quote(table)
-    if spark.catalog.tableExists(table):
-        present = spark.table(q).select(*keys)
-        df = df.join(present, keys, "left_anti")
-    load = uuid.uuid4().hex
-    location = os.path.join(root, f"{LOAD_COLUMN}={load}")
-    df.write.mode("errorifexists").parquet(location)
-    written = spark.read.parquet(location).count()
     if not spark.catalog.tableExists(table):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        spark.sql(f"CREATE TABLE {q} ({cols}, `{LOAD_COLUMN}` string) USING parquet "
-                  f"PARTITIONED BY (`{LOAD_COLUMN}`) LOCATION '{root}'")
-    if written:
-        spark.sql(f"ALTER TABLE {q} ADD PARTITION (`{LOAD_COLUMN}`='{load}') "
-                  f"LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    return written
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        place = f" LOCATION '{base.rstrip('/')}/{table.replace('.', '/')}'" if base else ""
+        spark.sql(f"CREATE TABLE {q} ({columns}, `{LOAD_COLUMN}` string) USING parquet "
+                  f"PARTITIONED BY (`{LOAD_COLUMN}`){place}")
+    df = materialize(df)
+    low, high = df.agg(F.min(keys[0]), F.max(keys[0])).first()
+    if low is None:
+        return
+    present = spark.table(q).where(F.col(keys[0]).between(low, high)).select(*keys)
+    fresh = materialize(df.join(present, keys, "left_anti"))
+    if not fresh.isEmpty():
+        fresh.withColumn(LOAD_COLUMN, F.lit(uuid.uuid4().hex)).write.insertInto(q)
 
 
 def run_sales_landing_load(landing: DataFrame, sales_table: str = "gold.web_sales",
@@ -62,14 +56,13 @@ def run_sales_landing_load(landing: DataFrame, sales_table: str = "gold.web_sale
     """Load valid web-shop lines into ``sales_table`` and invalid ones into
     ``quarantine_table``, each line once however often the load runs; returns the lines the
     sales table holds."""
-    spark = landing.sparkSession
     parsed = ld.parse_landing(ld.distinct_lines(landing))
     keys = list(ld.LANDING_KEY)
     append_new(parsed.where("is_valid").select(*keys, "ingested_at", *ld.FACT_COLUMNS),
                sales_table, keys, base)
     append_new(parsed.where(~F.col("is_valid")).select(*keys, "bad_column", "bad_value"),
                quarantine_table, keys, base)
-    return spark.table(_quote(sales_table)).drop(LOAD_COLUMN)
+    return read_published(landing.sparkSession, sales_table)
 
 
 def run_sales_lines_merge(landing: DataFrame, table: str = "gold.web_sales_lines",
@@ -83,6 +76,17 @@ def run_sales_lines_merge(landing: DataFrame, table: str = "gold.web_sales_lines
     return merged.select(*ld.FACT_COLUMNS, "ingested_at")
 
 
+def run_feed_load(feed: DataFrame, table: str = "gold.product_feed_lines",
+                  quarantine_table: str = "gold.product_feed_rejects",
+                  base: str | None = None) -> DataFrame:
+    """Load valid catalog lines into ``table`` and refused ones into ``quarantine_table``, each
+    line once; returns the lines the table holds."""
+    keys = list(fd.FEED_KEY)
+    append_new(fd.load_products_csv(feed), table, keys, base)
+    append_new(fd.product_feed_rejects(feed), quarantine_table, keys, base)
+    return read_published(feed.sparkSession, table)
+
+
 def run_products_load(products: DataFrame, feed: DataFrame, table: str = "gold.dim_products",
                       quarantine_table: str = "gold.product_feed_rejects",
                       base: str | None = None) -> DataFrame:
@@ -92,13 +96,17 @@ def run_products_load(products: DataFrame, feed: DataFrame, table: str = "gold.d
 
 
 def run_customer_updates(customers: DataFrame, changes: DataFrame,
-                         table: str = "gold.dim_customers",
-                         history_table: str = "gold.customer_history",
-                         base: str | None = None) -> DataFrame:
-    """Apply the change records to the customer table and rewrite the version history."""
-    publish_table(ch.customer_history(changes), history_table, base)
+                         table: str = "gold.dim_customers", base: str | None = None) -> DataFrame:
+    """Apply the change records to the customer table."""
     return publish_table(ch.apply_customer_updates(customers, changes), table, base)
 
 
+def run_customer_history(changes: DataFrame, table: str = "gold.customer_history",
+                         base: str | None = None) -> DataFrame:
+    """Rewrite the version history of the customers."""
+    return publish_table(ch.customer_history(changes), table, base)
+
+
 def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a published or appended table, without the mark of their load."""
     return spark.table(_quote(table)).drop(LOAD_COLUMN)

@@ -28,9 +28,9 @@ def order_summary(sales: DataFrame) -> DataFrame:
 
 def median_order_value_by_year(sales: DataFrame) -> DataFrame:
     """Per order year: orders, exact median, mean and largest order value."""
-    orders = order_summary(sales).where(
+    orders = materialize(order_summary(sales).where(
         F.col("order_date").isNotNull() & F.col("order_value").isNotNull()
-    ).select(F.year("order_date").alias("order_year"), "order_value")
+    ).select(F.year("order_date").alias("order_year"), "order_value"))
     stats = orders.groupBy("order_year").agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg("order_value").alias("mean_order_value"),
@@ -79,12 +79,13 @@ def market_basket_pairs(sales: DataFrame, min_together: int = 3) -> DataFrame:
     j = (pairs.join(ca, pairs["product_a"] == ca["_a"])
          .join(cb, pairs["product_b"] == cb["_b"]))
     t = F.col("together")
+    count_a, count_b = F.col("count_a").cast("double"), F.col("count_b").cast("double")
     return j.select(
         "product_a", "product_b", "together",
         (t / n).alias("support"),
         (t / F.col("count_a")).alias("confidence_ab"),
         (t / F.col("count_b")).alias("confidence_ba"),
-        (t * n / (F.col("count_a") * F.col("count_b"))).alias("lift"),
+        (t.cast("double") * n / (count_a * count_b)).alias("lift"),
     )
 
 

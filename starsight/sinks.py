@@ -1,55 +1,59 @@
 """Publishing results as catalog tables that readers see either whole or not at all.
 
-Each publication writes the rows into a new folder of its own, and only after the write has
-committed switches the catalog table to that folder (one metadata change). A job stopped
-mid-write leaves the previous version in place, and a rerun replaces the table instead of
-appending to it. Folders of earlier versions are left for the storage retention policy; the
-library never deletes data it did not create in the same run.
+Each publication writes its rows as a new table of its own and then points a view with the
+published name at it, in one catalog change. A job stopped mid-write leaves the previous version
+in place, and a rerun replaces all rows, those of partitions that the new version lacks included.
+Earlier versions are left for the storage retention policy; the library never deletes data it did
+not create in the same run.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.session import work_dir
 
+def _quote(name: str) -> str:
+    return ".".join(f"`{p}`" for p in name.split("."))
 
-def warehouse_dir(spark: SparkSession) -> str:
-    """Default folder for published tables: ``warehouse`` under the shared checkpoint folder."""
-    return work_dir(spark, "warehouse")
 
+def create_namespace_of(spark: SparkSession, table: str) -> None:
+    """Create the namespace of ``namespace.name`` if it is missing."""
+    namespace, _, _ = table.rpartition(".")
+    if namespace:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
 
-def _quote(name: str) -> str:
-    return ".".join(f"`{p}`" for p in name.split("."))
+
+def write_version(df: DataFrame, table: str, base: str | None = None,
+                  partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version of ``table`` that no reader sees yet; returns its name.
+
+    Files go to Spark's warehouse folder, or below ``base`` if it is given.
+    """
+    create_namespace_of(df.sparkSession, table)
+    version = f"{table}_v{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if base:
+        writer = writer.option("path", f"{base.rstrip('/')}/{version.replace('.', '/')}")
+    writer.saveAsTable(_quote(version))
+    return version
+
+
+def show_version(spark: SparkSession, table: str, version: str,
+                 columns: Sequence[str]) -> DataFrame:
+    """Let ``table`` show the rows of ``version`` from now on, and return it."""
+    listed = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(table)} AS SELECT {listed} FROM {_quote(version)}")
+    return spark.table(_quote(table))
 
 
 def publish_table(df: DataFrame, table: str, base: str | None = None,
                   partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new version of catalog table ``table`` (``namespace.name``) and return
     the table as readers now see it."""
-    spark = df.sparkSession
-    base = base or warehouse_dir(spark)
-    namespace, _, name = table.rpartition(".")
-    if namespace:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    location = os.path.join(base, table.replace(".", os.sep), f"run-{uuid.uuid4().hex}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
-    q = _quote(table)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" \
-            if partition_by else ""
-        spark.sql(f"CREATE TABLE {q} ({cols}) USING parquet{part} LOCATION '{location}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
-    return spark.table(q)
+    version = write_version(df, table, base, partition_by)
+    return show_version(df.sparkSession, table, version, df.columns)

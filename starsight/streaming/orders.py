@@ -1,131 +1,52 @@
-"""Keyed streaming state per order, for totals that corrections and redeliveries revise.
+"""Running totals per order day and per customer that corrections and redeliveries revise.
 
-Spark's state store keeps, for every order number, the latest version of each of its lines
-(latest ``ingested_at``, then the larger source_file and line_no). A micro-batch touches only
-the orders it contains: for each, the operator compares the order's contribution before and
-after the batch and emits the difference as additive deltas (revenue, lines, orders per day
-and per customer). The deltas are summed into small per-day and per-customer tables, so the
-work per batch grows with the batch, not with the history; the state itself is spread over
-the state store's partitions (use the RocksDB provider for large state).
+Three keyed tables are kept, each bucketed by its key:
 
-Python runs once per order touched in a batch (a few lines each), inside the executors.
+* the latest version of every order line, by order number;
+* what each order contributes to each of its customers, by customer;
+* the totals per customer, by customer.
+
+A micro-batch concerns the orders it holds lines of. Their lines before and after the batch come
+from the first table. Daily totals are sums, so the difference is added to them. A latest date
+cannot be taken back by a difference; the contributions of these orders are therefore replaced,
+and the totals of the customers concerned are computed again from their contributions.
+
+Everything is a Spark aggregate or join. Lines delivered twice or out of order change nothing,
+since the latest version of a line wins whenever it arrives.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from starsight.sources import landing as ld
 from starsight.operators.ordering import materialize
-from starsight.streaming.jobs import _path, distinct_landing
+from starsight.sources import landing as ld
+from starsight.streaming.jobs import SPEND, _path, _start, line_versions_table
 from starsight.streaming.state import BucketedTable, VersionedTable
 
-STATE = T.StructType([T.StructField("lines", T.StringType())])
-DELTAS = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("order_date", T.DateType()),
-    T.StructField("customer_key", T.LongType()),
-    T.StructField("d_sales", T.LongType()),
-    T.StructField("d_amounts", T.LongType()),
-    T.StructField("d_lines", T.LongType()),
-    T.StructField("d_orders", T.LongType()),
-    T.StructField("last_order_date", T.DateType()),
-    T.StructField("last_ingested_us", T.LongType()),
-])
-LINE_FIELDS = ["product_key", "customer_key", "order_date", "sales_amount", "_ingested_us",
-               "source_file", "line_no"]
-
-
-def _contribution(lines: dict) -> tuple[dict, dict]:
-    """Per-day and per-customer totals of one order's winning lines."""
-    days, custs = {}, {}
-    for v in lines.values():
-        date, cust, amount = v["order_date"], v["customer_key"], v["sales_amount"]
-        if date is not None:
-            d = days.setdefault(date, [0, 0, 0])
-            d[0] += amount or 0
-            d[1] += amount is not None
-            d[2] += 1
-        if cust is not None:
-            c = custs.setdefault(cust, [0, 0, 0, None, None])
-            c[0] += amount or 0
-            c[1] += amount is not None
-            c[2] += 1
-            if date is not None and (c[3] is None or date > c[3]):
-                c[3] = date
-            if c[4] is None or v["_ingested_us"] > c[4]:
-                c[4] = v["_ingested_us"]
-    return days, custs
-
-
-def _rank(v: dict) -> tuple:
-    return v["_ingested_us"], v["source_file"], v["line_no"]
-
-
-def _deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    lines = json.loads(state.get[0]) if state.exists else {}
-    before_days, before_custs = _contribution(lines)
-    for pdf in batches:
-        for row in pdf[LINE_FIELDS].itertuples(index=False):
-            v = {f: (None if pd.isna(x) else x) for f, x in zip(LINE_FIELDS, row)}
-            v = {k: (int(x) if isinstance(x, (int, float)) and k != "order_date"
-                     and x is not None else x) for k, x in v.items()}
-            if v["order_date"] is not None:
-                v["order_date"] = str(v["order_date"])[:10]
-            pk = str(v["product_key"])
-            if pk not in lines or _rank(v) > _rank(lines[pk]):
-                lines[pk] = v
-    state.update((json.dumps(lines),))
-    after_days, after_custs = _contribution(lines)
-    out = []
-    for date in set(before_days) | set(after_days):
-        b, a = before_days.get(date, [0, 0, 0]), after_days.get(date, [0, 0, 0])
-        if a != b:
-            out.append(("day", dt.date.fromisoformat(date), None, a[0] - b[0], a[1] - b[1],
-                        a[2] - b[2], int(date in after_days) - int(date in before_days),
-                        None, None))
-    for cust in set(before_custs) | set(after_custs):
-        b = before_custs.get(cust, [0, 0, 0, None, None])
-        a = after_custs.get(cust, [0, 0, 0, None, None])
-        if a != b:
-            last = dt.date.fromisoformat(a[3]) if a[3] else None
-            out.append(("customer", None, int(cust), a[0] - b[0], a[1] - b[1], a[2] - b[2],
-                        int(cust in after_custs) - int(cust in before_custs), last, a[4]))
-    yield pd.DataFrame(out, columns=DELTAS.fieldNames())
-
-
-_PARTS_DAY = T.StructType([T.StructField("order_date", T.DateType()),
-                           T.StructField("sales", T.LongType()),
-                           T.StructField("amounts", T.LongType()),
-                           T.StructField("lines", T.LongType()),
-                           T.StructField("orders", T.LongType())])
-_PARTS_CUSTOMER = T.StructType([T.StructField("customer_key", T.LongType()),
-                                T.StructField("sales", T.LongType()),
-                                T.StructField("amounts", T.LongType()),
-                                T.StructField("lines", T.LongType()),
-                                T.StructField("orders", T.LongType()),
-                                T.StructField("last_order_date", T.DateType()),
-                                T.StructField("last_ingested_at", T.TimestampNTZType())])
+_SUMS = ("sales", "amounts", "lines", "orders")
+_SUM_FIELDS = [T.StructField(c, T.LongType()) for c in _SUMS]
+_DAY_PARTS = T.StructType([T.StructField("order_date", T.DateType()), *_SUM_FIELDS])
+_CONTRIBUTIONS = T.StructType([T.StructField("customer_key", T.LongType()),
+                               T.StructField("order_number", T.StringType()),
+                               T.StructField("sales", T.LongType()),
+                               T.StructField("last_order_date", T.DateType()),
+                               T.StructField("last_ingested_at", T.TimestampNTZType())])
 
 
 class OrderTotals:
-    """The running totals kept by :func:`start_order_totals`: one small table per order day
-    and one per customer, bucketed by customer key so a batch rewrites only the buckets of
-    the customers it changes."""
+    """The tables kept by :func:`start_order_totals`."""
 
     def __init__(self, root: str, buckets: int = 64):
-        self.days = VersionedTable(_path(root, "daily_parts"), _PARTS_DAY)
-        self.customers = BucketedTable(_path(root, "customer_parts"), _PARTS_CUSTOMER,
-                                       ["customer_key"], buckets)
+        self.lines = line_versions_table(root, buckets)
+        self.days = VersionedTable(_path(root, "daily_parts"), _DAY_PARTS)
+        self.contributions = BucketedTable(_path(root, "contributions"), _CONTRIBUTIONS,
+                                           ["customer_key"], buckets)
+        self.customers = BucketedTable(_path(root, "customer_spend"), SPEND, ["customer_key"],
+                                       buckets)
 
     def daily_revenue(self, spark) -> DataFrame:
         return self.days.version(spark).select(
@@ -133,52 +54,68 @@ class OrderTotals:
             "lines", "orders")
 
     def customer_spend(self, spark) -> DataFrame:
-        return self.customers.version(spark).select(
-            "customer_key", F.when(F.col("amounts") > 0, F.col("sales")).alias("total_spending"),
-            "orders", "last_order_date", "last_ingested_at")
+        return self.customers.version(spark)
 
 
-_SUMS = ("sales", "amounts", "lines", "orders")
+def _by_day(lines: DataFrame, sign: int) -> DataFrame:
+    """What the lines add to each order day, or take from it with ``sign`` -1."""
+    per_order = lines.where(F.col("order_date").isNotNull()).groupBy(
+        "order_date", "order_number").agg(
+        F.sum("sales_amount").alias("sales"), F.count("sales_amount").alias("amounts"),
+        F.count(F.lit(1)).alias("lines"))
+    return per_order.groupBy("order_date").agg(
+        (sign * F.coalesce(F.sum("sales"), F.lit(0))).alias("sales"),
+        (sign * F.sum("amounts")).alias("amounts"), (sign * F.sum("lines")).alias("lines"),
+        (sign * F.count(F.lit(1))).alias("orders"))
 
 
-def start_order_totals(stream: DataFrame, root: str, checkpoint: str,
-                       trigger: dict, buckets: int = 64) -> StreamingQuery:
-    """Daily revenue (revenue, lines, orders per order day) and customer spend (spend,
-    orders, latest order date and arrival per customer) over the latest line versions."""
+def _by_customer(lines: DataFrame) -> DataFrame:
+    """What each order contributes to each customer on its lines."""
+    return lines.where(F.col("customer_key").isNotNull()).groupBy(
+        "customer_key", "order_number").agg(
+        F.sum("sales_amount").alias("sales"), F.max("order_date").alias("last_order_date"),
+        F.max("ingested_at").alias("last_ingested_at"))
+
+
+def _spend(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("customer_key").agg(
+        F.sum("sales").alias("total_spending"), F.count(F.lit(1)).alias("orders"),
+        F.max("last_order_date").alias("last_order_date"),
+        F.max("last_ingested_at").alias("last_ingested_at"))
+
+
+def start_order_totals(stream: DataFrame, root: str, checkpoint: str, trigger: dict,
+                       buckets: int = 64) -> StreamingQuery:
+    """Daily revenue (revenue, lines, orders per order day) and customer spend (spend, orders,
+    latest order date and arrival per customer) over the latest version of every line.
+
+    A replayed batch finds the tables it has written already and leaves them, and computes the
+    others from the versions before it.
+    """
     tables = OrderTotals(root, buckets)
-    lines = ld.parse_landing(distinct_landing(stream)).where(
-        "is_valid AND order_number IS NOT NULL AND product_key IS NOT NULL")
-    lines = lines.withColumn("_ingested_us",
-                             F.unix_micros(F.col("ingested_at").cast("timestamp")))
-    deltas = lines.groupBy("order_number").applyInPandasWithState(
-        _deltas, DELTAS, STATE, "Update", GroupStateTimeout.NoTimeout)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = materialize(batch)
-        day = batch.where(F.col("kind") == "day").select(
-            "order_date", F.col("d_sales").alias("sales"), F.col("d_amounts").alias("amounts"),
-            F.col("d_lines").alias("lines"), F.col("d_orders").alias("orders"))
-        days = tables.days.version(spark, before=batch_id).unionByName(day).groupBy(
+        fresh = materialize(ld.latest_lines(ld.load_sales_landing(batch)))
+        touched = tables.lines.touched(fresh)
+        orders = fresh.select("order_number").distinct()
+        before = materialize(tables.lines.version(spark, before=batch_id, buckets=touched)
+                             .join(orders, "order_number", "left_semi"))
+        after = materialize(ld.latest_lines(before.unionByName(fresh)))
+        tables.lines.write(spark, batch_id, touched, lambda previous: previous.join(
+            orders, "order_number", "left_anti").unionByName(after))
+
+        days = tables.days.version(spark, before=batch_id)
+        days = days.unionByName(_by_day(before, -1)).unionByName(_by_day(after, 1)).groupBy(
             "order_date").agg(*[F.sum(c).alias(c) for c in _SUMS])
-        tables.days.write(days.where(F.col("lines") > 0), batch_id)
-
-        cust = batch.where(F.col("kind") == "customer").select(
-            "customer_key", F.col("d_sales").alias("sales"), F.col("d_amounts").alias("amounts"),
-            F.col("d_lines").alias("lines"), F.col("d_orders").alias("orders"),
-            "last_order_date",
-            F.timestamp_micros("last_ingested_us").cast("timestamp_ntz").alias(
-                "last_ingested_at"))
-
-        def add(previous: DataFrame) -> DataFrame:
-            g = previous.unionByName(cust).groupBy("customer_key").agg(
-                *[F.sum(c).alias(c) for c in _SUMS],
-                F.max("last_order_date").alias("last_order_date"),
-                F.max("last_ingested_at").alias("last_ingested_at"))
-            return g.where(F.col("lines") > 0)
-
-        tables.customers.write(spark, batch_id, tables.customers.touched(cust), add)
-
-    w = (deltas.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .trigger(**trigger).foreachBatch(merge))
-    return w.start()
+        tables.days.write(days.where("lines > 0"), batch_id)
+
+        gone = _by_customer(before).select("customer_key", "order_number")
+        added = _by_customer(after)
+        concerned = tables.contributions.touched(gone.unionByName(added.select(gone.columns)))
+        tables.contributions.write(spark, batch_id, concerned, lambda previous: previous.join(
+            gone, ["customer_key", "order_number"], "left_anti").unionByName(added))
+        current = tables.contributions.version(spark, before=batch_id + 1, buckets=concerned)
+        tables.customers.write(spark, batch_id, concerned, lambda previous: _spend(current))
+
+    return _start(stream, checkpoint, trigger, batch=merge)

@@ -30,21 +30,26 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _folders(spark: SparkSession, root: str) -> list[tuple[int, object]]:
+    """(batch id, folder) of every version under ``root``, committed or not, newest first."""
+    fs, p, _ = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    found = [(int(name.removeprefix("batch=").split("-", 1)[0]), status.getPath())
+             for status in fs.listStatus(p)
+             if (name := status.getPath().getName()).startswith("batch=")]
+    return sorted(found, key=lambda f: -f[0])
+
+
+def _committed(spark: SparkSession, folder) -> bool:
+    fs, _, jvm = _fs(spark, folder.toString())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+
+
 def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     """Batch id -> folder of the committed versions under ``root``."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return {}
-    found = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("batch=")):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        batch = int(name[len("batch="):].split("-", 1)[0])
-        found.setdefault(batch, status.getPath().toString())
-    return found
+    return {batch: folder.toString() for batch, folder in _folders(spark, root)
+            if _committed(spark, folder)}
 
 
 class VersionedTable:
@@ -57,14 +62,14 @@ class VersionedTable:
     def version(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The latest committed version (with batch id below ``before``, if given); an empty
         table when there is none."""
-        batches = committed_batches(spark, self.root)
-        ids = [b for b in batches if before is None or b < before]
-        if not ids:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(batches[max(ids)])
+        for batch, folder in _folders(spark, self.root):
+            if (before is None or batch < before) and _committed(spark, folder):
+                return spark.read.schema(self.schema).parquet(folder.toString())
+        return spark.createDataFrame([], self.schema)
 
     def has(self, spark: SparkSession, batch_id: int) -> bool:
-        return batch_id in committed_batches(spark, self.root)
+        return any(batch == batch_id and _committed(spark, folder)
+                   for batch, folder in _folders(spark, self.root))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Commit ``df`` as the version of ``batch_id`` unless one is committed already."""
@@ -114,7 +119,8 @@ class BucketedTable:
 
     def started(self, spark: SparkSession, before: int) -> bool:
         """Whether a version older than batch ``before`` exists."""
-        return any(b < before for b in committed_batches(spark, self.manifests.root))
+        return any(batch < before and _committed(spark, folder)
+                   for batch, folder in _folders(spark, self.manifests.root))
 
     def all_buckets(self) -> set[int]:
         return set(range(self.buckets))

@@ -63,9 +63,23 @@ def test_product_and_customer_merges_are_idempotent(spark, data_dir, base):
     assert _rows(loads.read_published(spark, "pm.rejects")) == _rows(
         jobs.product_feed_rejects(spark, folder))
     customers, changes = jobs._customers(spark, folder), jobs._changes(spark, folder)
-    c1 = _rows(loads.run_customer_updates(customers, changes, "cm.c", "cm.h", base))
-    c2 = _rows(loads.run_customer_updates(loads.read_published(spark, "cm.c"), changes,
-                                          "cm.c", "cm.h", base))
+    c1 = _rows(loads.run_customer_updates(customers, changes, "cm.c", base))
+    c2 = _rows(loads.run_customer_updates(loads.read_published(spark, "cm.c"), changes, "cm.c",
+                                          base))
+    for _ in range(2):
+        loads.run_customer_history(changes, "cm.h", base)
     assert c1 == c2 == _rows(jobs.apply_customer_updates(spark, folder))
     assert _rows(loads.read_published(spark, "cm.h")) == _rows(
         jobs.customer_history(spark, folder))
+
+
+LOADS = [jobs.load_sales_landing, jobs.upsert_sales_lines, jobs.load_products_csv,
+         jobs.upsert_products_from_feed, jobs.apply_customer_updates, jobs.customer_history]
+
+
+@pytest.mark.parametrize("load", LOADS, ids=lambda f: f.__name__)
+def test_loads_of_two_folders_stay_apart_and_repeat(spark, data_dir, load):
+    folders = [os.path.join(data_dir, name) for name in ("sf0.001", "odd")]
+    first = [_rows(load(spark, folder)) for folder in folders]
+    assert first[0] != first[1]
+    assert [_rows(load(spark, folder)) for folder in folders] == first

@@ -62,3 +62,17 @@ def test_prefix_with_one_hot_group_matches_brute_force(spark):
         for pos, (k, _, v) in enumerate(mine, 1):
             total += v
             assert got[k] == (pos, total)
+
+
+def test_prefix_over_many_rows_with_another_column_matches_a_sort(spark):
+    df = spark.range(30_000).select(
+        F.col("id").alias("k"), (F.xxhash64("id") % 1000).alias("v"),
+        F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("extra"))
+    out = ordered_prefix(df, [F.desc("v"), F.asc("k")], "v", partitions=8)
+    got = [(r.k, r.position, r.cumulative) for r in out.select(
+        "k", "position", "cumulative").orderBy("position").collect()]
+    total, want = 0, []
+    for position, (v, k) in enumerate(sorted((-r.v, r.k) for r in df.collect()), 1):
+        total -= v
+        want.append((k, position, total))
+    assert got == want

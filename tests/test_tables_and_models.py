@@ -1,5 +1,7 @@
 """Catalog tables, CSV loading, published tables and the predictive models."""
 
+import datetime
+import decimal
 import os
 import tempfile
 
@@ -7,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsight import jobs
+from starsight.functions import columns as C
+from starsight.plans import models
 from starsight.sinks import publish_table
 from starsight.sources import schemas, tables
 
@@ -146,3 +150,32 @@ def test_churn_backtest_matches_brute_force(spark, data_dir):
     for r in got.itertuples():
         assert by.loc[r.score_band, "n"] == r.customers
         assert by.loc[r.score_band, "rate"] == pytest.approx(r.observed_churn_rate)
+
+
+def test_republished_table_loses_partitions_that_the_new_rows_lack(spark):
+    base = tempfile.mkdtemp(prefix="starsight-pub-")
+    df = spark.range(6).withColumn("y", F.col("id") % 3)
+    publish_table(df, "pubtest.years", base, partition_by=["y"])
+    again = publish_table(df.where("y <> 1"), "pubtest.years", base, partition_by=["y"])
+    assert sorted(map(tuple, again.collect())) == [(0, 0), (2, 2), (3, 0), (5, 2)]
+
+
+def test_shares_next_to_a_tie_round_exactly(spark):
+    # Made-up totals: shares just below, at and above half a hundredth of a percent.
+    whole = 200_000_000_000_000
+    parts = [k * whole // 20_000 + off for k in (1, 3, 7, 19_999) for off in (-1, 0, 1)]
+    rows = [(s * p, t * whole) for p in parts for s in (1, -1) for t in (1, -1)]
+    df = spark.createDataFrame(rows, "part bigint, whole bigint")
+    for part, total, got in df.select("*", C.exact_percent("part", "whole")).collect():
+        exact = decimal.Decimal(part) * 100 / decimal.Decimal(total)
+        assert got == exact.quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP)
+
+
+def test_revenue_without_a_category_is_forecast(spark):
+    # Made-up sales of one product whose category is unknown, 100 in each of 24 months.
+    sales = spark.createDataFrame(
+        [("o", 1, 1, datetime.date(2020 + m // 12, m % 12 + 1, 5), None, None, 100, 1, 100)
+         for m in range(24)], schemas.SALES)
+    products = spark.createDataFrame([(1, *[None] * 10)], schemas.PRODUCTS)
+    out = models.monthly_sales_forecast(sales, products).collect()
+    assert [r.forecast_sales for r in out] == [100.0] * 12
