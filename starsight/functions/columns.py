@@ -61,19 +61,24 @@ def whole_years(first: Column | str, last: Column | str) -> Column:
 
 # -- exact decimal arithmetic ---------------------------------------------------------------
 
-def exact_percent(part: Column | str, whole: Column | str) -> Column:
-    """``part x 100 / whole`` rounded to 2 places, halves away from zero, as decimal(38,2).
+def exact_quotient(part: Column | str, whole: Column | str) -> Column:
+    """``part / whole`` rounded to 2 places, halves away from zero, as decimal(38,2).
 
-    Both sides are whole numbers. The hundredths of a percent come from one whole-number division
-    of (2 x 10000 x part + whole) by 2 x whole, so no quotient is ever cut before it is rounded.
-    Division by zero raises under ANSI mode, as a zero total is an error in the reports.
+    Both sides are whole numbers. The hundredths come from one whole-number division of
+    (200 x part + whole) by 2 x whole, so no quotient is ever cut before it is rounded. Division by
+    zero raises under ANSI mode.
     """
-    p, w = (col(x).cast("decimal(20,0)") for x in (part, whole))
-    two = F.lit(2).cast("decimal(1,0)")
-    doubled = F.abs(p) * F.lit(20_000).cast("decimal(5,0)") + F.abs(w)
-    hundredths = F.call_function("div", doubled, F.abs(w) * two).cast("decimal(19,0)")
+    p, w = (col(x).cast("decimal(30,0)") for x in (part, whole))
+    doubled = F.abs(p) * F.lit(200).cast("decimal(3,0)") + F.abs(w)
+    hundredths = F.call_function("div", doubled, F.abs(w) * F.lit(2).cast("decimal(1,0)"))
     sign = F.when((p < 0) == (w < 0), 1).otherwise(-1).cast("decimal(1,0)")
-    return (sign * hundredths * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,2)")
+    return (sign * hundredths.cast("decimal(19,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(
+        "decimal(38,2)")
+
+
+def exact_percent(part: Column | str, whole: Column | str) -> Column:
+    """``part x 100 / whole`` as :func:`exact_quotient`; a zero total is an error in the reports."""
+    return exact_quotient(col(part).cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)"), whole)
 
 
 def exact_percent_or_null(part: Column | str, whole: Column | str) -> Column:

@@ -12,14 +12,17 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsight.plans import categories as ca
 from starsight.plans import customers as cu
 from starsight.plans import estimates as es
+from starsight.plans import journeys as jo
 from starsight.plans import loads as lo
 from starsight.plans import models as ml
 from starsight.plans import orders as od
 from starsight.plans import products as pr
 from starsight.plans import publishing as pb
 from starsight.plans import quality as qa
+from starsight.plans import star_load as sl
 from starsight.plans import trends as tr
 from starsight.sources import feed as fd
 from starsight.sources import landing as ld
@@ -254,6 +257,29 @@ def customer_concentration(spark, folder):
     return cu.customer_concentration(_sales(spark, folder))
 
 
+def late_shipment_customers(spark, folder):
+    return jo.late_shipment_customers(_sales(spark, folder))
+
+
+def follow_up_purchases(spark, folder):
+    return jo.follow_up_purchases(_sales(spark, folder), _products(spark, folder))
+
+
+def sales_with_customer_history(spark, folder):
+    return jo.sales_with_customer_history(_sales(spark, folder), _customers(spark, folder),
+                                          _changes(spark, folder))
+
+
+# -- categories over time -------------------------------------------------------------------
+
+def category_price_trend(spark, folder):
+    return ca.category_price_trend(_sales(spark, folder), _products(spark, folder))
+
+
+def revenue_change_drivers(spark, folder):
+    return ca.revenue_change_drivers(_sales(spark, folder), _products(spark, folder))
+
+
 # -- orders and baskets ---------------------------------------------------------------------
 
 def order_summary(spark, folder):
@@ -367,6 +393,12 @@ def customer_history(spark, folder):
     return lo.run_customer_history(_changes(spark, folder), _loaded(folder, "customer_history"))
 
 
+def load_star_schema(spark, folder):
+    return sl.load_star_schema(read_star(spark, folder), _landing(spark, folder),
+                               _feed(spark, folder), _changes(spark, folder),
+                               _loaded(folder, "star").replace(".", "_"))
+
+
 # -- estimates and samples ------------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark, folder):

@@ -5,7 +5,8 @@ with its statement on the test tables.
 """
 
 from starsight import blocks
-from starsight.plans import customers, orders, products, quality, trends
+from starsight.plans import (categories, customers, journeys, orders, products, quality,
+                             star_load, trends)
 from starsight.sources import changes, feed, landing
 
 REFERENCE_SQL = {
@@ -54,6 +55,12 @@ REFERENCE_SQL = {
     "rfm_scores": customers.RFM_SCORES_SQL,
     "top_customers_by_year": customers.TOP_CUSTOMERS_BY_YEAR_SQL,
     "customer_concentration": customers.CUSTOMER_CONCENTRATION_SQL,
+    "late_shipment_customers": journeys.LATE_SHIPMENT_CUSTOMERS_SQL,
+    "follow_up_purchases": journeys.FOLLOW_UP_PURCHASES_SQL,
+    "sales_with_customer_history": journeys.SALES_WITH_CUSTOMER_HISTORY_SQL,
+    "category_price_trend": categories.CATEGORY_PRICE_TREND_SQL,
+    "revenue_change_drivers": categories.REVENUE_CHANGE_DRIVERS_SQL,
+    "load_star_schema": star_load.LOAD_STAR_SCHEMA_SQL,
     "order_summary": orders.ORDER_SUMMARY_SQL,
     "median_order_value_by_year": orders.MEDIAN_ORDER_VALUE_BY_YEAR_SQL,
     "market_basket_pairs": orders.MARKET_BASKET_PAIRS_SQL,
