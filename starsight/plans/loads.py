@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsight.operators.ordering import materialize
-from starsight.sinks import _quote, create_namespace_of, publish_table
+from starsight.sinks import _quote, create_namespace_of, new_location, publish_table
 from starsight.sources import changes as ch
 from starsight.sources import feed as fd
 from starsight.sources import landing as ld
@@ -37,9 +37,8 @@ def append_new(df: DataFrame, table: str, keys: list[str], base: str | None = No
     q = _quote(table)
     if not spark.catalog.tableExists(table):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        place = f" LOCATION '{base.rstrip('/')}/{table.replace('.', '/')}'" if base else ""
         spark.sql(f"CREATE TABLE {q} ({columns}, `{LOAD_COLUMN}` string) USING parquet "
-                  f"PARTITIONED BY (`{LOAD_COLUMN}`){place}")
+                  f"PARTITIONED BY (`{LOAD_COLUMN}`) LOCATION '{new_location(spark, table, base)}'")
     df = materialize(df)
     low, high = df.agg(F.min(keys[0]), F.max(keys[0])).first()
     if low is None:

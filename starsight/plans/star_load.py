@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starsight.operators.joins import unmatched
 from starsight.operators.ordering import materialize
 from starsight.plans.loads import append_new
-from starsight.sinks import _quote, create_namespace_of
+from starsight.sinks import _quote, create_namespace_of, new_location
 from starsight.sources import changes as ch
 from starsight.sources import feed as fd
 from starsight.sources import landing as ld
@@ -43,7 +43,8 @@ def _add_version(df: DataFrame, table: str, version: str, columns: list[str]) ->
     if spark.catalog.tableExists(kept):
         df.write.insertInto(_quote(kept))
     else:
-        df.write.format("parquet").partitionBy(VERSION).saveAsTable(_quote(kept))
+        df.write.format("parquet").option("path", new_location(spark, kept)).partitionBy(
+            VERSION).saveAsTable(_quote(kept))
     if not spark.catalog.tableExists(table):
         current = _quote(f"{table.rpartition('.')[0]}.current_version")
         spark.sql(f"CREATE VIEW {_quote(table)} AS SELECT {', '.join(columns)} "

@@ -26,6 +26,13 @@ def create_namespace_of(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
 
 
+def new_location(spark: SparkSession, table: str, base: str | None = None) -> str:
+    """A folder of its own for a new table, in Spark's warehouse folder or below ``base``. Files of
+    a table that an earlier session's catalog knew may still lie under the plain name."""
+    base = base or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{table.replace('.', '/')}_{uuid.uuid4().hex}"
+
+
 def write_version(df: DataFrame, table: str, base: str | None = None,
                   partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of ``table`` that no reader sees yet; returns its name.
