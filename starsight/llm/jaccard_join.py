@@ -190,8 +190,8 @@ def place_in_regions(described: DataFrame, rule: Rule) -> DataFrame:
         "node", "size", "id", "sketch").dropDuplicates(["node"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, ["region"]):
-            if group.num_rows <= SKETCHED_NODES:
+        for group, whole in groups(batches, ["region"], SKETCHED_NODES):
+            if whole:
                 sketches = [np.frombuffer(s, np.uint8) for s in group.column("sketch").to_pylist()]
                 group = group.filter(pa.array(can_link(group.column("size").to_numpy(), sketches,
                                                        rule)))
@@ -204,10 +204,15 @@ def place_in_regions(described: DataFrame, rule: Rule) -> DataFrame:
             + [described.schema["id"]]))
 
 
-def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The rows of each key, from batches in which equal keys follow each other."""
+def groups(batches: Iterator[pa.RecordBatch], keys: list[str],
+           most: int | None = None) -> Iterator[tuple[pa.Table, bool]]:
+    """The rows of each key and whether they are all of them, from batches in which equal keys
+    follow each other.
+
+    A key of more than ``most`` rows comes in parts, so that memory stays bounded.
+    """
     open_group: list[pa.RecordBatch] = []
-    last = None
+    last, held, whole = None, 0, True
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -215,13 +220,19 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
         cuts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
         for start, stop in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             key = values[:, start].tolist()
-            if open_group and key != last:
-                yield pa.Table.from_batches(open_group)
-                open_group = []
+            if key != last:
+                if open_group:
+                    yield pa.Table.from_batches(open_group), whole
+                open_group, held, whole = [], 0, True
             last = key
             open_group.append(batch.slice(start, stop - start))
+            held += stop - start
+            if most is not None and held > most:
+                whole = False
+                yield pa.Table.from_batches(open_group), whole
+                open_group, held = [], 0
     if open_group:
-        yield pa.Table.from_batches(open_group)
+        yield pa.Table.from_batches(open_group), whole
 
 
 # -- joining a region -----------------------------------------------------------------------
@@ -272,7 +283,7 @@ def join_regions(members: DataFrame, rule: Rule) -> DataFrame:
     ``region``, ``low``, ``high``, ``node`` and ``shingles``, sorted by region within partitions."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for group in groups(slices(batches, "shingles"), ["region", "low", "high"]):
+        for group, _ in groups(slices(batches, "shingles"), ["region", "low", "high"]):
             if group.num_rows > 1:
                 nodes = group.column("node").to_numpy()
                 root = nodes[join_region([np.frombuffer(x, np.uint64) for x in

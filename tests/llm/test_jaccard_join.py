@@ -50,9 +50,11 @@ def near_copies(rng):
     return texts
 
 
-@pytest.mark.parametrize("region", [jj.REGION_SHINGLES, 300])
-def test_equals_all_pairs(spark, tmp_path, monkeypatch, region):
+@pytest.mark.parametrize("region, sketched", [
+    (jj.REGION_SHINGLES, jj.SKETCHED_NODES), (300, jj.SKETCHED_NODES), (300, 2)])
+def test_equals_all_pairs(spark, tmp_path, monkeypatch, region, sketched):
     monkeypatch.setattr(jj, "REGION_SHINGLES", region)
+    monkeypatch.setattr(jj, "SKETCHED_NODES", sketched)
     spark.sparkContext.setCheckpointDir(str(tmp_path))
     rows = list(enumerate(ODD_TEXTS + near_copies(random.Random(region))))
     random.Random(1).shuffle(rows)
@@ -79,3 +81,12 @@ def test_one_region_with_one_chain():
     sets = [jj.np.array(r, jj.np.uint64) for r in rows if len(r) >= 100]
     label = jj.join_region(sets, jj.Rule())
     assert len(set(label[:15].tolist())) == 1
+
+
+def test_large_groups_come_in_parts():
+    regions = [1, 2, 2, 2, 2, 2, 3, 3]
+    batches = [jj.pa.RecordBatch.from_pydict({"region": regions[i:i + 3]}) for i in (0, 3, 6)]
+    found = [(g.column("region").to_pylist(), whole)
+             for g, whole in jj.groups(iter(batches), ["region"], 2)]
+    assert found == [([1], True), ([2, 2, 2, 2, 2], False), ([3, 3], True)]
+    assert [len(g) for g, _ in jj.groups(iter(batches), ["region"])] == [1, 5, 2]
