@@ -132,13 +132,15 @@ def yearly_running_sales_and_price(sales: DataFrame) -> DataFrame:
 def monthly_sales_rollup(sales: DataFrame) -> DataFrame:
     """Measures per month, per year and overall in one result, with the level marked.
 
-    A single ``rollup`` computes all three levels from one scan; the grouping id tells the
-    levels apart. Distinct buyers are counted within each level's group.
+    Lines are reduced to one row per month and buyer first. A single ``rollup`` of these rows
+    computes all three levels; the grouping id tells the levels apart. Distinct buyers are
+    counted within each level's group.
     """
     g = (
         dated(sales)
-        .withColumn("order_year", F.year("order_date"))
-        .withColumn("order_month", F.month("order_date"))
+        .groupBy(F.year("order_date").alias("order_year"),
+                 F.month("order_date").alias("order_month"), "customer_key")
+        .agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
         .rollup("order_year", "order_month")
         .agg(*_measures(), F.grouping_id().alias("_gid"))
     )
@@ -187,13 +189,21 @@ def moving_average_sales_3m(sales: DataFrame) -> DataFrame:
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
-    """Revenue, orders, buyers, lines and units per order day."""
-    return dated(sales).groupBy("order_date").agg(
-        F.sum("sales_amount").alias("total_sales"),
+    """Revenue, orders, buyers, lines and units per order day.
+
+    Lines are reduced to one row per order first, so the distinct counts run over orders.
+    """
+    orders = dated(sales).groupBy("order_date", "order_number", "customer_key").agg(
+        F.sum("sales_amount").alias("_sales"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("quantity").alias("_quantity"),
+    )
+    return orders.groupBy("order_date").agg(
+        F.sum("_sales").alias("total_sales"),
         F.count_distinct("order_number").alias("orders"),
         F.count_distinct("customer_key").alias("customers"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_quantity").cast("bigint").alias("total_quantity"),
     )
 
 
