@@ -127,7 +127,7 @@ def heaviest_pattern(lengths: np.ndarray, weights: np.ndarray, capacity: int) ->
 
 
 def solve_configurations(histogram: dict[int, int], capacity: int,
-                         rate: float = 0.05, power: float = 1.02) -> dict[Pattern, float]:
+                         rate: float = 0.05, power: float = 1.1) -> dict[Pattern, float]:
     """Fractional pattern counts that cover the histogram, by multiplicative weights.
 
     Weights start a little above the room that a length takes, which is the dual solution of a
@@ -182,26 +182,22 @@ def best_fit(histogram: dict[int, int], capacity: int) -> Counter[Pattern]:
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[Pattern, int]]:
     """How often to use which pattern so that every piece of the histogram has its place.
 
-    The better of the rounded linear program and of best fit alone.
+    Full pieces fill a sequence each. For the others the counts of the linear program are rounded
+    down, most used patterns first, and best fit places the few pieces left over.
     """
-    full, rest = {}, {}
-    for n, k in histogram.items():
-        (full if n == capacity else rest)[n] = k
-    plain = best_fit(rest, capacity)
-    if rest:
-        left, made = dict(rest), Counter()
-        for pattern, times in sorted(solve_configurations(rest, capacity).items(),
-                                     key=lambda item: -item[1]):
-            times = min(int(times), *(left[n] // k for n, k in pattern))
-            if times:
-                made[pattern] += times
-                for n, k in pattern:
-                    left[n] -= k * times
-        made += best_fit(left, capacity)
-        if made.total() < plain.total():
-            plain = made
-    plain.update({((n, 1),): k for n, k in full.items()})
-    return sorted(plain.items())
+    left = {n: k for n, k in histogram.items() if n < capacity}
+    made: Counter[Pattern] = Counter()
+    for pattern, times in sorted(solve_configurations(left, capacity).items(),
+                                 key=lambda item: -item[1]):
+        times = min(int(times), *(left[n] // k for n, k in pattern))
+        if times:
+            made[pattern] += times
+            for n, k in pattern:
+                left[n] -= k * times
+    made += best_fit(left, capacity)
+    if histogram.get(capacity):
+        made[((capacity, 1),)] += histogram[capacity]
+    return sorted(made.items())
 
 
 class Places:

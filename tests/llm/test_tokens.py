@@ -98,3 +98,8 @@ def test_plan_is_close_to_the_least_number_of_sequences():
     assert placed == histogram
     least = sum(n * k for n, k in histogram.items()) / 1024
     assert sum(times for _, times in plan) <= 1.005 * least + 1
+
+
+def test_plan_of_no_pieces_and_of_full_pieces():
+    assert packing.plan_sequences({}, 1024) == []
+    assert packing.plan_sequences({1024: 7}, 1024) == [(((1024, 1),), 7)]
