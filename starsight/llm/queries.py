@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starsight.llm import (byte_bpe, exact_topk, jaccard_join, multiprobe, packing, personal_data,
                            quality, token_counts, warc)
+from starsight.llm.vectors import usable
 from starsight.session import ensure_checkpoint_dir
 
 CONTEXT_TOKENS = 2048
@@ -92,9 +93,13 @@ def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_exactly(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best matches of every hundredth vector, on components in units of 1/1024."""
-    rows = _read(spark, folder, "embeddings").select("vec_id", F.transform(
-        "embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("embedding"))
+    """The ten best matches of every hundredth vector, on components in units of 1/1024.
+
+    Unusable vectors are left out first, as rounding down makes numbers of NaN and infinity.
+    """
+    rows = usable(_read(spark, folder, "embeddings"), "vec_id", "embedding").select(
+        F.col("id").alias("vec_id"),
+        F.transform("vector", lambda x: F.floor(1024 * x)).alias("embedding"))
     found = exact_topk.search(rows.where("vec_id % 100 = 0"), rows, 10)
     return found.withColumn("score", F.col("score").cast("bigint"))
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starsight.llm import exact_topk, multiprobe
+from starsight.llm import exact_topk, multiprobe, queries
 
 SCHEMA = "vec_id bigint, embedding array<double>, vector int"
 
@@ -52,6 +52,18 @@ def test_exact_search(spark, vectors, tmp_path):
     assert exact_topk.search(rows, rows.where("false"), 5).count() == 0
 
 
+def test_exact_search_of_a_table_with_odd_components(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoint"))
+    good = [(i, [float(i % 7), float(i % 5 - 2), 1.0]) for i in range(90, 120)]
+    odd = [(200, [float("nan"), 1.0, 1.0]), (300, [float("inf"), 1.0, 1.0]),
+           (301, [1.0, float("-inf"), 1.0]), (302, [float("nan")] * 3), (400, [None, 1.0, 1.0])]
+    spark.createDataFrame(good + odd, "vec_id bigint, embedding array<float>").write.parquet(
+        str(tmp_path / "embeddings.parquet"))
+    units = [(i, [1024 * x for x in v]) for i, v in good]
+    assert collected(queries.search_exactly(spark, str(tmp_path))) == brute_force(
+        units, [v for v in units if v[0] == 100], 10)
+
+
 def test_multiprobe_search(spark, vectors, tmp_path):
     spark.sparkContext.setCheckpointDir(str(tmp_path))
     rows = table(spark, vectors)
