@@ -28,10 +28,19 @@ def drop_bad_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """One row of each group of near copies: that of the smallest id, or any if none has an id.
+
+    Rows of equal id and text are one document, of which one row stays; this holds for null ids
+    too. Other rows of the same id are told apart by their texts. A document without words is a
+    group of its own.
+    """
     ensure_checkpoint_dir(spark)
-    surplus = jaccard_join.find_components(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("row_key", F.struct(
+        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")))
+    surplus = jaccard_join.find_components(rows, id_col="row_key").where(
+        "component_id != row_key").select("row_key")
+    return rows.dropDuplicates(["row_key"]).join(surplus, "row_key", "left_anti").select(
+        docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
