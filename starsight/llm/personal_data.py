@@ -10,7 +10,10 @@ Kinds, in the order in which spans are returned:
 * ``email``, ``ip`` (four parts of at most 255), ``card`` (13 to 19 digits that pass the Luhn
   check), ``phone`` (international, 9 to 15 digits);
 * ``login``: a web address with a user name or password before its host;
-* ``account``: the value that follows an identifier word and ``:``, ``=`` or ``#``.
+* ``account``: the value that follows an identifier word, in any case and with or without quotes,
+  and ``:``, ``=`` or ``#``. It has 6 characters at least and is what stands in quotes, an IBAN or
+  a number printed in groups, or else all up to a blank, the next field or closing punctuation.
+  An IBAN with right check digits needs no sign before it.
 
 Spans are code point offsets, end exclusive, and never overlap within a kind.
 """
@@ -28,8 +31,9 @@ from pyspark.sql import functions as F
 from starsight.llm.batches import id_and_text, slices, with_id
 
 KINDS = ("email", "ip", "card", "phone", "login", "account")
-IDENTIFIER_WORDS = ("account", "api_key", "apikey", "customer id", "iban", "passport",
-                    "password", "secret", "ssn", "token", "user id", "username")
+#: In lower case; a blank stands for any way of joining two words.
+IDENTIFIER_WORDS = ("account", "api key", "customer id", "iban", "passport", "password", "secret",
+                    "ssn", "token", "user id", "user name")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,7 +41,17 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _SPACED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([^\s/@:]+(?::[^\s/@]*)?)@[A-Za-z0-9.-]+[^\s\"'<>]*")
-_VALUE = re.compile(r"\s{0,3}[:=#]\s{0,3}[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})")
+_SIGN = re.compile(r"(?:\\?[\"'`])?\s{0,3}(=>|:=|==|[:=#])?\s{0,3}")
+_QUOTED = re.compile(r"(\\?[\"'`])((?:(?!\1)(?:\\.|[^\\\n])){6,})\1(?!\w)")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ \xa0-]?[A-Za-z0-9]){11,30}")
+_GROUPED = re.compile(
+    r"(?:[A-Z]{2}[0-9]{2}(?:[ \xa0-][A-Z0-9]{4}){2,7}(?:[ \xa0-][A-Z0-9]{1,3})?"
+    r"|[0-9]{2,5}(?:[ \xa0-][0-9]{2,5})+)(?![A-Za-z0-9])")
+#: Characters of scripts that part words by blanks, up to a closing quote, a tag or the next field.
+_PLAIN = re.compile(
+    r"(?![=:]|[A-Za-z]+://)(?:(?![\"'`][,;:)\]}>]|</?[A-Za-z]|[,;&][\"']?[\w.-]{1,40}[\"']?[=:])"
+    r"[!-~\xa1-\u06ff])+")
+_CLOSING = ".,;:)]}>\"'`\\"
 
 
 def luhn(digits: str) -> bool:
@@ -57,7 +71,7 @@ def build_automaton() -> ahocorasick.Automaton:
     automaton.add_word("+", ("plus", 1))
     automaton.add_word("://", ("scheme", 3))
     for word in IDENTIFIER_WORDS:
-        for form in {word, word.upper(), word.capitalize()}:
+        for form in {word.replace(" ", joint) for joint in (" ", "_", "-", "")}:
             automaton.add_word(form, ("identifier", len(form)))
     automaton.make_automaton()
     return automaton
@@ -67,7 +81,8 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
     """All spans of one text, by kind in the order of ``KINDS``, then by start."""
     found: dict[str, list[tuple[int, int]]] = {k: [] for k in KINDS}
     done = dict.fromkeys(KINDS, 0)
-    for last, (anchor, size) in automaton.iter(text):
+    # This dotted capital is the only letter whose lower case has another length.
+    for last, (anchor, size) in automaton.iter(text.replace("\u0130", "i").lower()):
         at = last - size + 1
         if anchor == "digit":
             if at >= done["ip"]:
@@ -93,9 +108,9 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
                 found["login"].append((start, m.end()))
                 done["login"] = m.end()
         elif at >= done["account"] and not (at and (text[at - 1].isalnum())):
-            if m := _VALUE.match(text, last + 1):
-                found["account"].append(m.span(1))
-                done["account"] = m.end()
+            if span := _value(text, last + 1):
+                found["account"].append(span)
+                done["account"] = span[1]
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 
@@ -124,6 +139,36 @@ def _card(text: str, at: int, found: list, done: dict) -> None:
         found.append(m.span())
 
 
+def _value(text: str, at: int) -> tuple[int, int] | None:
+    """The value after an identifier word that ends at ``at``."""
+    sign = _SIGN.match(text, at)
+    start = sign.end()
+    if sign[1] and (m := _QUOTED.match(text, start)):
+        return m.span(2)
+    if text[start:start + 1] in ("'", '"', "`"):
+        start += 1
+    if end := _iban_end(text, start):
+        return start, end
+    if not sign[1]:
+        return None
+    plain, grouped = _PLAIN.match(text, start), _GROUPED.match(text, start)
+    end = max(start + len(plain[0].rstrip(_CLOSING)) if plain else start,
+              grouped.end() if grouped else start)
+    return (start, end) if end - start >= 6 else None
+
+
+def _iban_end(text: str, start: int) -> int | None:
+    """The end of the longest IBAN from ``start`` whose check digits are right."""
+    m = _IBAN.match(text, start)
+    for end in range(m.end(), start + 14, -1) if m else ():
+        if text[end - 1].isalnum() and not text[end:end + 1].isalnum():
+            number = re.sub("[^A-Za-z0-9]", "", text[start:end])
+            if len(number) >= 15 and int("".join(
+                    str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+                return end
+    return None
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per document: its id and ``spans``, an array of (kind, start, end).

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from starsight.llm import personal_data as pd_
 
 
@@ -46,6 +48,31 @@ def test_added_kinds_and_masking():
         'token = "[ACCOUNT]" at [LOGIN] mail [EMAIL]. No account here.')
 
 
+# Made-up credentials and account numbers.
+@pytest.mark.parametrize("text, value", [
+    ('{"token": "04dbebab91ab", "n": 1}', "04dbebab91ab"),
+    ('{"password": "p@ss, \\"w0rd\\"!", "n": 1}', 'p@ss, \\"w0rd\\"!'),
+    (r'"{\"secret\": \"ab$12345\", \"n\": 1}"', "ab$12345"),
+    ("{'api_key' : 'k-12345678'}", "k-12345678"),
+    ("IBAN: DE89 3704 0044 0532 0130 00 and more", "DE89 3704 0044 0532 0130 00"),
+    ("IBAN AT61 1904 3002 3457 3201 and more", "AT61 1904 3002 3457 3201"),
+    ("iban = gb82 west 1234 5698 7654 32.", "gb82 west 1234 5698 7654 32"),
+    ("IBAN: DE00 3704 0044 0532 0130 00, more", "DE00 3704 0044 0532 0130 00"),
+    ("Account: 1234 5678 9012 is closed", "1234 5678 9012"),
+    ("User ID: ab12345, seen", "ab12345"), ("Customer ID: 00123456.", "00123456"),
+    ("apiKey=Zx81Zx81&page=2", "Zx81Zx81"), ("\u0130\u0130 API-Key: Zx81Zx81", "Zx81Zx81"),
+    ("password: $ecr&t,99! (old)", "$ecr&t,99!"), ("(PassWord: h.u/n+t)", "h.u/n+t"),
+    ("<p>token: deadbeef42</p>", "deadbeef42"), ('token = "deadbeef42', "deadbeef42"),
+    ("Account: https://host.example/x", None), ("token::kind_of_token", None),
+    ("the account holder was there", None), ("accounts: all of them", None),
+    ("token:\u8fd9\u662f\u4e00\u4e2a\u5f88\u957f\u7684", None),
+])
+def test_spellings_of_account_values(text, value):
+    found = [text[a:b] for k, a, b in pd_.find_spans(text, pd_.build_automaton())
+             if k == "account"]
+    assert found == ([] if value is None else [value])
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = pd_.find_personal_data(odd_docs).collect()
     assert len(rows) == odd_docs.count() and not any(r.spans for r in rows)
