@@ -75,6 +75,11 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     return np.unique(out)
 
 
+def node_of(shingles: np.ndarray) -> int:
+    """The node of a shingle set: a digest of it."""
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1
+
+
 # -- counts and regions ---------------------------------------------------------------------
 
 def count_shingles(texts: DataFrame, rule: Rule) -> np.ndarray:
@@ -135,7 +140,7 @@ def describe(texts: DataFrame, counts: np.ndarray, rule: Rule) -> DataFrame:
             node, size, first, sketches = [], [], [], []
             for text in part.column("text").to_pylist():
                 found = shingle_set(text, rule.words)
-                digest = xxhash.xxh3_64_intdigest(found.tobytes()) >> 1
+                digest = node_of(found)
                 fresh = len(found) and digest not in seen
                 seen.add(digest)
                 node.append(digest)
@@ -358,8 +363,8 @@ def find_components(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id"
 def _members(texts: DataFrame, regions: DataFrame, rule: Rule) -> DataFrame:
     """Every node of every region with its shingles, which one document per node supplies."""
     spark = texts.sparkSession
-    suppliers = regions.select("node", "id").distinct().withColumn(
-        "bit", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int"))
+    suppliers = regions.select(
+        F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct()
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(FILTER_BITS, bool)
@@ -368,8 +373,7 @@ def _members(texts: DataFrame, regions: DataFrame, rule: Rule) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"bits": [np.packbits(bits).tobytes()]})
 
     wanted = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in suppliers.select("bit").coalesce(8).mapInArrow(set_bits, "bits binary"
-                                                              ).toLocalIterator():
+    for row in suppliers.coalesce(8).mapInArrow(set_bits, "bits binary").toLocalIterator():
         wanted |= np.frombuffer(row.bits, np.uint8)
     sent = spark.sparkContext.broadcast(wanted)
 
@@ -377,14 +381,14 @@ def _members(texts: DataFrame, regions: DataFrame, rule: Rule) -> DataFrame:
         bits = np.unpackbits(sent.value).astype(bool)
         for part in slices(batches):
             part = part.filter(pa.array(bits[part.column("bit").to_numpy()]))
+            sets = [shingle_set(t, rule.words) for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array([shingle_set(t, rule.words).tobytes()
-                                              for t in part.column("text").to_pylist()],
-                                             pa.binary())], ["id", "shingles"])
+                [pa.array(map(node_of, sets), pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
-    sets = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int")
-                            ).mapInArrow(supply, with_id(texts, "id", "shingles binary"))
-    sets = sets.join(suppliers.select("id", "node"), "id").select("node", "shingles")
+    # Documents of one id, or of none, can supply a set more than once.
+    sets = texts.select("text", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int").alias(
+        "bit")).mapInArrow(supply, "node bigint, shingles binary").dropDuplicates(["node"])
     large = regions.groupBy("region").agg(
         F.ceil(F.sum("size") / REGION_SHINGLES).cast("int").alias("blocks")).where("blocks > 1")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")

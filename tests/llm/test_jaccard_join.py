@@ -64,6 +64,16 @@ def test_equals_all_pairs(spark, tmp_path, monkeypatch, region, sketched):
     assert found == by_all_pairs(rows)
 
 
+def test_documents_without_id_supply_their_set(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (None, text), (7, text), (3, text + " end"), (None, "apart")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = [tuple(r) for r in jj.find_components(docs).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(None, 56, 3), (None, 56, 3), (7, 56, 3), (3, 57, 3), (None, 1, None)], key=str)
+
+
 def test_long_chain_and_empty_table(spark, no_docs, tmp_path):
     spark.sparkContext.setCheckpointDir(str(tmp_path))
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 900)], "a long, b long")
