@@ -78,6 +78,19 @@ class Hasher:
         return out
 
 
+def rounded_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Inner products, each query's in a unit of its own, so rounded that equal rows get equal ones.
+
+    What is rounded off is small beside the lengths of query and row, however short they are.
+    """
+    def scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        power = np.frexp(np.abs(vectors).max(axis=1))[1]
+        return np.ldexp(vectors, -power[:, None]), power
+
+    rows, power = scaled(rows)
+    return np.ldexp(np.round(scaled(queries)[0] @ rows.T, 12), power)
+
+
 def search(queries: DataFrame, rows: DataFrame, k: int, parameters: Tables = Tables(),
            id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """About the ``k`` rows of the largest inner product with each query: ``query_id``, ``rank``
@@ -133,7 +146,7 @@ def search(queries: DataFrame, rows: DataFrame, k: int, parameters: Tables = Tab
             for i in range(batch.num_rows):
                 own, asked = matrix(batch, i, "q_")
                 ids, values = matrix(batch, i, "v_")
-                scores = np.round(asked @ values.T, 12)  # equal vectors get equal scores
+                scores = rounded_scores(asked, values)
                 query, row = local_best(scores, ids, own, k)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own[query]), pa.array(ids[row]), pa.array(scores[query, row])],

@@ -77,3 +77,13 @@ def test_multiprobe_search(spark, vectors, tmp_path):
     assert all(scores[q, i] == s for q, found in got.items() for i, s in found)
     assert multiprobe.search(rows.where("false"), rows, 5).count() == 0
     assert multiprobe.search(rows, rows.where("false"), 5).count() == 0
+
+
+def test_multiprobe_search_of_short_vectors(spark, vectors, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    short = [(i, [x * 2.0 ** -40 for x in v]) for i, v in vectors]
+    rows = spark.createDataFrame([(i, v, 0) for i, v in short], SCHEMA)
+    got = collected(multiprobe.search(rows.where("vec_id % 7 = 0"), rows, 5))
+    want = brute_force(short, [v for v in short if v[0] % 7 == 0], 5)
+    hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in got)
+    assert hits >= 0.9 * sum(map(len, want.values()))
