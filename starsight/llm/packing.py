@@ -2,10 +2,10 @@
 
 The plan is made on the histogram of piece lengths, whose size does not depend on the corpus. A
 pattern is a multiset of lengths that fit into one sequence; the configuration linear program asks
-for the fewest patterns that hold all pieces. It is solved by multiplicative weights: each length
+for the fewest patterns that hold all pieces. It is not solved but approached greedily: each length
 has a weight, a knapsack dynamic program finds the pattern of the greatest weight, and the
-lengths which that pattern serves lose weight. Pattern counts are then rounded down, and what is
-left over is packed best fit, longest first, by the same histogram.
+lengths which that pattern serves lose a little of it. No choice is revised. Pattern counts are
+then rounded down, and what is left over is packed best fit, longest first, by the same histogram.
 
 Pieces are numbered within their length, and the plan says which numbers of a length lie in which
 pattern. Every piece thus finds its sequence and its place there alone.
@@ -128,7 +128,7 @@ def heaviest_pattern(lengths: np.ndarray, weights: np.ndarray, capacity: int) ->
 
 def solve_configurations(histogram: dict[int, int], capacity: int,
                          rate: float = 0.05, power: float = 1.1) -> dict[Pattern, float]:
-    """Fractional pattern counts that cover the histogram, by multiplicative weights.
+    """Fractional pattern counts that cover the histogram, chosen greedily by weight.
 
     Weights start a little above the room that a length takes, which is the dual solution of a
     perfect packing, so that long pieces are placed while short ones can still fill gaps. Each
