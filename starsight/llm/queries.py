@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsight.llm import (byte_bpe, exact_topk, jaccard_join, multiprobe, packing, personal_data,
-                           quality, token_counts, warc)
+from starsight.llm import (byte_bpe, chosen_path, exact_topk, jaccard_join, multiprobe, packing,
+                           personal_data, quality, token_counts, warc)
 from starsight.llm.vectors import usable
 from starsight.session import ensure_checkpoint_dir
 
@@ -113,3 +113,9 @@ def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The component of every document among those linked by four fifths of their word shingles."""
     return jaccard_join.find_components(_read(spark, folder, "documents"))
+
+
+def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document, and whether it is the one of its group to keep."""
+    return chosen_path.find_near_copies(_read(spark, folder, "documents")).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id"))
