@@ -33,7 +33,7 @@ from starsight.llm.jaccard_join import components, groups, node_of, shingle_set
 from starsight.operators.ordering import materialize
 
 #: Members and tokens of a branch that one task compares.
-BRANCH_MEMBERS, BRANCH_TOKENS = 1000, 2_000_000
+BRANCH_MEMBERS, BRANCH_TOKENS = 5000, 5_000_000
 SIGNATURE = 64
 #: Bits of the filter of sets that are needed.
 FILTER_BITS = 1 << 24
