@@ -57,24 +57,31 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         self.pattern = regex.compile(pattern)
-        self.width = max(self.tokens) + 2
+        self.width = len(self.tokens) + 1
         #: left token * width + right token -> the token that they merge into
         self.merges = {
             ranks[token[:i]] * self.width + ranks[token[i:]]: rank
             for token, rank in ranks.items() for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks}
         self.of_byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+        #: Pieces and their ids: those of late, and those that were known before.
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text."""
         cut = [cut_at_blanks(text) for text in texts]
-        if len(self.known) > CACHE_ENTRIES:
-            self.known = {}
-        known = self.known
+        if len(self.known) > CACHE_ENTRIES // 2:
+            self.before, self.known = self.known, {}
+        known, before = self.known, self.before
         new = set(filterfalse(known.__contains__, chain.from_iterable(cut)))
+        again = new & before.keys()  # what is still in use stays, the rest goes next time
+        known.update(zip(again, map(before.__getitem__, again), strict=True))
+        new -= again
         self._learn(new)
         find = known.__getitem__
         out = [np.frombuffer(b"".join(map(find, pieces)), np.int32) for pieces in cut]
@@ -157,7 +164,7 @@ class Encoder:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that a sequence of ids stands for."""
-        return b"".join([self.tokens[i] for i in ids.tolist()])
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=1)
