@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import bisect
 import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,10 +52,32 @@ def load_tokenizer(definition: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
+#: White space that the fast encoder's pattern search may give up on.
+_LONG_BLANK = re.compile(r"\s{10000}")
+
+
+class Tokenizer:
+    """Gives the ids of texts: fast, and by the ``tokenizers`` library where white space is long."""
+
+    def __init__(self, definition: str):
+        self.fast = load_tokenizer(definition)
+        self.definition = definition
+        self.library: tokenizers.Tokenizer | None = None
+
+    def encode(self, text: str) -> np.ndarray:
+        if not _LONG_BLANK.search(text):
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4")
+        if self.library is None:
+            self.library = tokenizers.Tokenizer.from_str(self.definition)
+            self.library.no_truncation()
+            self.library.no_padding()
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(definition: Broadcast) -> tiktoken.Encoding:
+def _tokenizer(definition: Broadcast) -> Tokenizer:
     """One tokenizer per Python worker."""
-    return load_tokenizer(definition.value)
+    return Tokenizer(definition.value)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
@@ -74,8 +98,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         for part in slices(batches):
             rows, owner = [], []
             for i, text in enumerate(part.column("text").to_pylist()):
-                ids = tokenizer.encode_to_numpy(text, allowed_special="all")
-                ids = ids.astype("<u4").tobytes() + end
+                ids = tokenizer.encode(text).tobytes() + end
                 size = len(ids) // 4
                 stops = list(range(size, 0, -capacity))[::-1]
                 for piece, (start, stop) in enumerate(zip([0, *stops], stops, strict=False)):

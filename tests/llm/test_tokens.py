@@ -103,3 +103,25 @@ def test_plan_is_close_to_the_least_number_of_sequences():
 def test_plan_of_no_pieces_and_of_full_pieces():
     assert packing.plan_sequences({}, 1024) == []
     assert packing.plan_sequences({1024: 7}, 1024) == [(((1024, 1),), 7)]
+
+
+def test_long_white_space():
+    """Blanks and line ends beyond what a backtracking pattern search can take."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as definition:
+        tokenizer = packing.Tokenizer(definition.read())
+    library = Tokenizer.from_file(path)
+    for text in (" " * 2_000_000 + "a", "b" + "\n" * 2_000_000 + "c", "d" + " " * 9_999 + "e"):
+        assert tokenizer.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_words_in_use_stay_known(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHE_ENTRIES", 40)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(path))
+    whole = encoder.encode(["common words"])[0].tolist()
+    for i in range(30):
+        found = encoder.encode([f"common words q{i}x z{i}y k{i}w"])[0]
+        assert found.tolist()[:len(whole)] == whole
+        assert encoder.decode(found).decode() == f"common words q{i}x z{i}y k{i}w"
+        assert " words" in encoder.known and len(encoder.known) < 60
