@@ -92,6 +92,24 @@ def exact_mean(total: Column | str, count: Column | str) -> Column:
     return col(total).cast("decimal(20,0)") / col(count).cast("decimal(13,0)")
 
 
+#: Parts into which :func:`fine_quotient` divides one.
+FINE = 10 ** 18
+
+
+def fine_quotient(part: Column | str, whole: Column | str) -> Column:
+    """``part / whole`` in units of 10^-18, cut away from zero; NULL when ``whole`` is 0.
+
+    Sums of such quotients still round like the exact sum: one that lies on a half stays on it or
+    just beyond, and only a sum within the few units cut from it could be taken for a half.
+    """
+    p, w = col(part).cast("decimal(19,0)"), col(whole).cast("decimal(19,0)")
+    fine = F.lit(FINE).cast("decimal(19,0)")
+    rest = F.call_function("div", F.abs(p) % w * fine + w - 1, w)
+    units = (F.call_function("div", F.abs(p), w).cast("decimal(18,0)") * fine
+             + rest.cast("decimal(19,0)")).cast("decimal(37,0)")
+    return F.when(w > 0, F.when(p < 0, -units).otherwise(units))
+
+
 def percent_label(x: Column | str) -> Column:
     """A two-place number followed by ``%``; a NULL number gives the text ``%``."""
     return F.concat_ws("", col(x).cast("decimal(38,2)").cast("string"), F.lit("%"))

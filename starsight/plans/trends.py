@@ -92,7 +92,7 @@ def _yearly(sales: DataFrame) -> DataFrame:
         .groupBy(C.year_start("order_date").alias("_year"))
         .agg(
             F.sum("sales_amount").alias("total_sales"),
-            C.exact_mean(F.sum("price"), F.count("price")).alias("_mean_price"),
+            C.fine_quotient(F.sum("price"), F.count("price")).alias("_mean_price"),
         )
     )
 
@@ -118,12 +118,17 @@ def yearly_running_sales_and_price(sales: DataFrame) -> DataFrame:
     all earlier years, rounded once at the end to 2 places with halves away from zero: a quiet
     year weighs as much as a busy one.
     """
-    return _yearly(sales).select(
-        C.iso_date_label("_year").alias("order_date"),
-        "total_sales",
+    priced = F.when(F.col("_mean_price").isNotNull(), 1).otherwise(0)
+    running = _yearly(sales).select(
+        "_year", "total_sales",
         W.running_sum("total_sales", ["_year"]).alias("running_total"),
-        F.round(W.running_mean("_mean_price", ["_year"]), 2)
-        .cast("decimal(38,2)").alias("avg_running_total"),
+        W.running_sum("_mean_price", ["_year"]).alias("_means"),
+        W.running_sum(priced, ["_year"]).alias("_years"),
+    )
+    years = F.col("_years").cast("decimal(6,0)") * F.lit(C.FINE).cast("decimal(19,0)")
+    return running.select(
+        C.iso_date_label("_year").alias("order_date"), "total_sales", "running_total",
+        F.when(F.col("_years") > 0, C.exact_quotient("_means", years)).alias("avg_running_total"),
     )
 
 

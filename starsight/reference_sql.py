@@ -39,11 +39,6 @@ REFERENCE_SQL = {
     "category_margin_by_year": products.CATEGORY_MARGIN_BY_YEAR_SQL,
     "order_fulfilment_sla": products.ORDER_FULFILMENT_SLA_SQL,
     "returns_by_category": products.RETURNS_BY_CATEGORY_SQL,
-    "customer_lifetime": customers.CUSTOMER_LIFETIME_SQL,
-    "customer_segments": customers.CUSTOMER_SEGMENTS_SQL,
-    "customer_segment_counts": customers.CUSTOMER_SEGMENT_COUNTS_SQL,
-    "segment_revenue_by_year": customers.SEGMENT_REVENUE_BY_YEAR_SQL,
-    "customer_segment_by_year": customers.CUSTOMER_SEGMENT_BY_YEAR_SQL,
     "country_sales_by_year": customers.COUNTRY_SALES_BY_YEAR_SQL,
     "age_band_sales": customers.AGE_BAND_SALES_SQL,
     "country_category_share": customers.COUNTRY_CATEGORY_SHARE_SQL,

@@ -116,6 +116,41 @@ def test_running_mean_of_yearly_mean_price(spark, star):
                    ("2021-01-01", 6377, Decimal("897.33"))]
 
 
+def test_running_mean_price_is_rounded_once(spark):
+    """Yearly means of 600002, 600002 and 600005 over 600 have the mean 1000.005 exactly."""
+    rows = [("O", 1, 1, D(2020 + y, 1, 1), None, None, 1, 1, 1000 + (i < rest))
+            for y, rest in enumerate((2, 2, 5)) for i in range(600)]
+    rows.append(("O", 1, 1, D(2023, 1, 1), None, None, 1, 1, None))
+    found = tr.yearly_running_sales_and_price(spark.createDataFrame(rows, schemas.SALES)).collect()
+    assert [r.avg_running_total for r in sorted(found)] == [
+        Decimal("1000.00"), Decimal("1000.00"), Decimal("1000.01"), Decimal("1000.01")]
+
+
+def test_lifetime_and_segments_by_year_of_worked_rows(spark, star):
+    """Expected values are worked out by hand from a few sales."""
+    def sale(customer, day, amount, quantity=1):
+        return "O", 1, customer, day, None, None, amount, quantity, amount
+
+    customers = star[2]
+    sales = spark.createDataFrame([
+        sale(10, D(2020, 1, 31), 4000), sale(10, D(2021, 2, 28), 1001),
+        sale(12, D(2020, 3, 15), 100), sale(12, D(2021, 3, 15), 4900), sale(12, None, 1, 2),
+        sale(77, D(2021, 5, 1), 9000), sale(None, D(2021, 5, 2), None)], schemas.SALES)
+    assert {tuple(r) for r in cu.customer_lifetime(sales, customers).collect()} == {
+        (10, 5001, D(2020, 1, 31), D(2021, 2, 28), 12), (12, 5001, D(2020, 3, 15), D(2021, 3, 15), 12),
+        (None, 9000, D(2021, 5, 1), D(2021, 5, 2), 0)}
+    # Exactly twelve months and more than 5000 is neither of the two named segments.
+    assert {tuple(r) for r in cu.customer_segments(sales, customers).collect()} == {
+        (10, "New"), (12, "New"), (None, "New")}
+    assert [tuple(r) for r in cu.customer_segment_counts(sales, customers).collect()] == [("New", 2)]
+    assert {tuple(r) for r in cu.customer_segment_by_year(sales, customers).collect()} == {
+        (2020, 10, 4000, 0, "New"), (2020, 12, 100, 0, "New"),
+        (2021, 10, 5001, 12, "New"), (2021, 12, 5000, 12, "Regular Customer"),
+        (2021, None, 9000, 0, "New")}
+    assert {tuple(r) for r in cu.segment_revenue_by_year(sales, customers).collect()} == {
+        ("New", 2020, 4100, 2, 2), ("New", 2021, 14901, 2, 4)}
+
+
 def test_month_labels_sort_by_date(spark, star):
     sales, _, _ = star
     got = [r.order_month for r in tr.sales_by_month_name(sales).collect()]
