@@ -12,9 +12,11 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsight.plans import affinity as af
 from starsight.plans import categories as ca
 from starsight.plans import customers as cu
 from starsight.plans import estimates as es
+from starsight.plans import identity as ident
 from starsight.plans import journeys as jo
 from starsight.plans import loads as lo
 from starsight.plans import models as ml
@@ -24,6 +26,7 @@ from starsight.plans import publishing as pb
 from starsight.plans import quality as qa
 from starsight.plans import star_load as sl
 from starsight.plans import trends as tr
+from starsight.sinks import publish_table
 from starsight.sources import feed as fd
 from starsight.sources import landing as ld
 from starsight.sources.tables import read_star, read_table
@@ -451,3 +454,46 @@ def product_recommendations(spark, folder):
 
 def customer_value_forecast(spark, folder):
     return ml.customer_value_forecast(_sales(spark, folder), _customers(spark, folder))
+
+
+# -- affinity, identity and change ----------------------------------------------------------
+
+def frequent_product_sets(spark, folder):
+    return af.frequent_product_sets(_sales(spark, folder))
+
+
+def product_communities(spark, folder):
+    return af.product_communities(_sales(spark, folder))
+
+
+def purchase_sequences(spark, folder):
+    return af.purchase_sequences(_sales(spark, folder), _products(spark, folder))
+
+
+def category_buyer_overlap(spark, folder):
+    """Store the buyers of each category and month as sketches, then answer from these alone."""
+    stored = publish_table(af.buyer_sketches(_sales(spark, folder), _products(spark, folder)),
+                           _loaded(folder, "category_buyers"))
+    return af.category_buyer_overlap(stored)
+
+
+def next_purchase_survival(spark, folder):
+    return jo.next_purchase_survival(_sales(spark, folder))
+
+
+def revenue_change_points(spark, folder):
+    return ca.revenue_change_points(category_monthly_trend(spark, folder))
+
+
+def clean_customers(spark, folder):
+    """Publish the clean customer table and return it."""
+    return publish_table(ident.clean_customers(_customers(spark, folder)),
+                         _loaded(folder, "clean_customers"))
+
+
+def duplicate_customers(spark, folder):
+    return ident.duplicate_customers(_customers(spark, folder))
+
+
+def reconcile_sales_exports(spark, folder):
+    return lo.reconcile_sales_exports(_landing(spark, folder))

@@ -53,3 +53,29 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         if delta < tolerance:
             return ranks.select(F.col("node").alias("product_key"), "rank")
     raise RuntimeError(f"ranks still change after {max_iterations} iterations")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node (``root``) reachable from each ``node`` of undirected ``links(a, b)``.
+
+    Every node points to a smaller one that it is connected with, at last to its root. A round lets
+    each link hook the parent of its larger end to the parent of the other, and then halves all
+    paths, so the number of rounds grows with the logarithm of the longest chain.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    parents = both.groupBy(F.col("a").alias("node")).agg(
+        F.least(F.min("b"), F.min("a")).alias("root")).checkpoint()
+    while True:
+        of_b = parents.select(F.col("node").alias("b"), F.col("root").alias("other"))
+        seen = both.join(of_b, "b").groupBy(F.col("a").alias("node")).agg(F.min("other").alias("near"))
+        near = parents.join(seen, "node").select("node", "root", F.least("root", "near").alias("near"))
+        hooked = near.groupBy(F.col("root").alias("node")).agg(F.min("near").alias("hook"))
+        moved = near.join(hooked, "node", "left").select(
+            "node", F.least("near", F.coalesce("hook", "near")).alias("root"))
+        up = moved.select(F.col("node").alias("root"), F.col("root").alias("above"))
+        after = moved.join(up, "root").select("node", F.col("above").alias("root")).checkpoint()
+        changed = not after.join(parents, ["node", "root"], "left_anti").isEmpty()
+        parents = after
+        if not changed:
+            return parents

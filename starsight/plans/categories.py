@@ -7,6 +7,8 @@ without a known category form the NULL category, which is compared with itself l
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +76,59 @@ def revenue_change_drivers(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("range").alias("range_effect"))
 
 
+def best_segments(values: list[int], shortest: int = 3, penalty_percent: int = 5) -> list[int]:
+    """The starts of the consecutive segments of least cost: the squared differences from each
+    segment's mean, and for each segment a share of those from the overall mean.
+
+    Costs are exact fractions. Ties go to fewer segments, then to the earlier first differing start.
+    """
+    sums, squares = [0], [0]
+    for x in values:
+        sums.append(sums[-1] + x)
+        squares.append(squares[-1] + x * x)
+
+    def spread(a: int, b: int) -> Fraction:
+        return squares[b] - squares[a] - Fraction((sums[b] - sums[a]) ** 2, b - a)
+
+    n = len(values)
+    each = spread(0, n) * Fraction(penalty_percent, 100)
+    best: dict[int, tuple[Fraction, int, tuple[int, ...]]] = {0: (Fraction(0), 0, ())}
+    for end in range(shortest, n + 1):
+        best[end] = min((best[a][0] + spread(a, end) + each, best[a][1] + 1, (*best[a][2], a))
+                        for a in range(end - shortest + 1) if a in best)
+    return list(best[n][2]) if n >= shortest else [0]
+
+
+def revenue_change_points(monthly: DataFrame) -> DataFrame:
+    """The stretches of months over which a category's monthly revenue kept one level.
+
+    ``monthly`` holds ``category``, ``order_month`` and ``total_sales``. Every series spans all
+    months from the first to the last of any category, those without sales counting as 0. A series
+    has one value per month, so each is cut in one piece (see :func:`best_segments`).
+    """
+    months = monthly.agg(F.expr("sequence(min(to_date(order_month)), max(to_date(order_month)), "
+                                "interval 1 month)")).scalar()
+    series = monthly.groupBy("category").agg(F.map_from_entries(F.collect_list(F.struct(
+        F.to_date("order_month"), F.coalesce("total_sales", F.lit(0))))).alias("sales"))
+    full = series.withColumn("months", months).withColumn("values", F.transform(
+        "months", lambda m: F.coalesce(F.try_element_at("sales", m), F.lit(0))))
+
+    @F.udf("array<int>")
+    def starts(values):
+        return best_segments(values)
+
+    cut = full.withColumn("starts", starts("values")).select(
+        "category", "months", "values", "starts", F.posexplode("starts").alias("i", "start"))
+    length = F.coalesce(F.get("starts", F.col("i") + 1), F.size("values")) - F.col("start")
+    part = F.slice("values", F.col("start") + 1, F.col("length"))
+    mean = F.aggregate(part, F.lit(0).cast("bigint"), lambda a, x: a + x) / F.col("length")
+    in_order = Window.partitionBy("category").orderBy("start")
+    return cut.withColumn("length", length).withColumn("mean_sales", mean).select(
+        "category", C.iso_date_label(F.get("months", "start")).alias("first_month"),
+        F.col("length").alias("months"), "mean_sales",
+        F.lag("mean_sales").over(in_order).alias("prev_mean_sales"))
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ------------------
 
 CATEGORY_PRICE_TREND_SQL = """

@@ -106,6 +106,26 @@ def sales_with_customer_history(sales: DataFrame, customers: DataFrame,
         "change_id", "country", "marital_status", "gender")
 
 
+def next_purchase_survival(sales: DataFrame) -> DataFrame:
+    """The chance that a customer has not bought again ``days`` after the first purchase.
+
+    This is the Kaplan-Meier estimate: customers who have not returned yet count as long as they
+    could be observed, up to the latest sale. A customer has at most one date per calendar day, and
+    the windows run over one row per number of days.
+    """
+    end = dated(sales).agg(F.max("order_date")).scalar()
+    dates = dated(sales).where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.array_sort(F.collect_set("order_date")).alias("d"))
+    again = F.get("d", F.lit(1))
+    waits = dates.select(F.datediff(F.coalesce(again, end), F.get("d", F.lit(0))).alias("days"),
+                         again.isNotNull().cast("int").alias("back"))
+    counts = waits.groupBy("days").agg(F.count("*").alias("gone"), F.sum("back").alias("returned"))
+    risk = counts.withColumn("at_risk", F.sum("gone").over(Window.orderBy(F.desc("days")))).where(
+        "returned > 0")
+    return risk.select("days", "at_risk", "returned", F.product(
+        1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days")).alias("survival"))
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ------------------
 
 LATE_SHIPMENT_CUSTOMERS_SQL = """
@@ -159,3 +179,16 @@ FROM f LEFT JOIN last l ON l.line = f.line
        LEFT JOIN dim_customers d ON d.customer_key = f.customer_key AND l.line IS NULL
                                 AND f.order_date IS NOT NULL
 """
+
+NEXT_PURCHASE_SURVIVAL_SQL = """
+WITH d AS (SELECT DISTINCT customer_key, order_date FROM fact_sales
+           WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+w AS (SELECT customer_key, min(order_date) AS a, list_sort(list(order_date))[2] AS b
+      FROM d GROUP BY 1),
+t AS (SELECT coalesce(b, (SELECT max(order_date) FROM fact_sales)) - a AS days, b FROM w),
+c AS (SELECT days, count(*) AS gone, count(b) AS returned FROM t GROUP BY 1),
+r AS (SELECT days, returned, CAST(sum(gone) OVER (ORDER BY days DESC) AS BIGINT) AS at_risk FROM c)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned,
+       product(1 - returned / at_risk) OVER (ORDER BY days) AS survival
+FROM r WHERE returned > 0
+"""

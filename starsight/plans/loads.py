@@ -109,3 +109,49 @@ def run_customer_history(changes: DataFrame, table: str = "gold.customer_history
 def read_published(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a published or appended table, without the mark of their load."""
     return spark.table(_quote(table)).drop(LOAD_COLUMN)
+
+
+def reconcile_sales_exports(landing: DataFrame) -> DataFrame:
+    """What became of the lines of each export file: rejected, without a key, replaced by another
+    version of the same order line, or current, with the revenue of the current ones.
+
+    ``missing_lines`` are numbers between the header and the file's last line that never arrived.
+    """
+    parsed = ld.parse_landing(ld.distinct_lines(landing))
+    unkeyed = F.col("is_valid") & (F.col("order_number").isNull() | F.col("product_key").isNull())
+    data_line = F.col("line_no") >= 2
+    files = parsed.groupBy("source_file").agg(
+        F.count("*").alias("lines"),
+        (F.greatest(F.max("line_no"), F.lit(1)) - 1 - F.count_if(data_line)).cast("bigint")
+        .alias("missing_lines"),
+        F.count_if(~F.col("is_valid")).alias("rejected_lines"),
+        F.count_if(unkeyed).alias("unkeyed_lines"))
+    winners = ld.latest_lines(ld.parse_landing(landing).where("is_valid"))
+    current = winners.groupBy("source_file").agg(F.count("*").alias("current_lines"),
+                                                 F.sum("sales_amount").alias("current_sales"))
+    found = files.join(current, "source_file", "left").withColumn(
+        "current_lines", F.coalesce("current_lines", F.lit(0)))
+    return found.select(
+        "source_file", "lines", "missing_lines", "rejected_lines", "unkeyed_lines", "current_lines",
+        (F.col("lines") - F.col("rejected_lines") - F.col("unkeyed_lines") - F.col("current_lines"))
+        .alias("replaced_lines"), "current_sales")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+RECONCILE_SALES_EXPORTS_SQL = f"""
+WITH valid AS ({ld.LOAD_SALES_LANDING_SQL}),
+keyed AS (SELECT *, row_number() OVER (PARTITION BY order_number, product_key
+            ORDER BY ingested_at DESC, source_file DESC, line_no DESC) AS version
+          FROM valid WHERE order_number IS NOT NULL AND product_key IS NOT NULL),
+every AS (SELECT DISTINCT source_file, line_no FROM sales_landing)
+SELECT source_file, count(*) AS lines,
+       max(line_no) - 1 - count(CASE WHEN line_no >= 2 THEN 1 END) AS missing_lines,
+       count(*) - count(valid.ingested_at) AS rejected_lines,
+       count(valid.ingested_at) - count(version) AS unkeyed_lines,
+       count(CASE WHEN version = 1 THEN 1 END) AS current_lines,
+       count(CASE WHEN version > 1 THEN 1 END) AS replaced_lines,
+       CAST(sum(CASE WHEN version = 1 THEN keyed.sales_amount END) AS BIGINT) AS current_sales
+FROM every LEFT JOIN valid USING (source_file, line_no)
+LEFT JOIN keyed USING (source_file, line_no) GROUP BY 1
+"""

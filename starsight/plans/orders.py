@@ -61,9 +61,9 @@ def basket_pairs(items: DataFrame) -> DataFrame:
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
 
 
-def market_basket_pairs(sales: DataFrame, min_together: int = 3) -> DataFrame:
-    """Product pairs bought together in at least ``min_together`` orders, with support,
-    confidence both ways and lift.
+def counted_pairs(sales: DataFrame, min_together: int) -> DataFrame:
+    """Product pairs in at least ``min_together`` baskets, with the number of baskets that hold
+    both, each, and any product (``together``, ``count_a``, ``count_b``, ``baskets``).
 
     A product in fewer than ``min_together`` baskets cannot be in such a pair, so those
     products are dropped before the pairing (exact pruning, as in Apriori).
@@ -76,8 +76,14 @@ def market_basket_pairs(sales: DataFrame, min_together: int = 3) -> DataFrame:
     pairs = basket_pairs(kept).where(F.col("together") >= min_together)
     ca = counts.select(F.col("product_key").alias("_a"), F.col("_count").alias("count_a"))
     cb = counts.select(F.col("product_key").alias("_b"), F.col("_count").alias("count_b"))
-    j = (pairs.join(ca, pairs["product_a"] == ca["_a"])
-         .join(cb, pairs["product_b"] == cb["_b"]))
+    return (pairs.join(ca, pairs["product_a"] == ca["_a"])
+            .join(cb, pairs["product_b"] == cb["_b"])).withColumn("baskets", n)
+
+
+def market_basket_pairs(sales: DataFrame, min_together: int = 3) -> DataFrame:
+    """Product pairs bought together in at least ``min_together`` orders, with support,
+    confidence both ways and lift."""
+    j, n = counted_pairs(sales, min_together), F.col("baskets")
     t = F.col("together")
     count_a, count_b = F.col("count_a").cast("double"), F.col("count_b").cast("double")
     return j.select(

@@ -5,8 +5,8 @@ with its statement on the test tables.
 """
 
 from starsight import blocks
-from starsight.plans import (categories, customers, journeys, orders, products, quality,
-                             star_load, trends)
+from starsight.plans import (affinity, categories, customers, identity, journeys, loads, orders,
+                             products, quality, star_load, trends)
 from starsight.sources import changes, feed, landing
 
 REFERENCE_SQL = {
@@ -76,6 +76,10 @@ REFERENCE_SQL = {
     "upsert_products_from_feed": feed.UPSERT_PRODUCTS_FROM_FEED_SQL,
     "apply_customer_updates": changes.APPLY_CUSTOMER_UPDATES_SQL,
     "customer_history": changes.CUSTOMER_HISTORY_SQL,
+    "frequent_product_sets": affinity.FREQUENT_PRODUCT_SETS_SQL,
+    "next_purchase_survival": journeys.NEXT_PURCHASE_SURVIVAL_SQL,
+    "clean_customers": identity.CLEAN_CUSTOMERS_SQL,
+    "reconcile_sales_exports": loads.RECONCILE_SALES_EXPORTS_SQL,
     "project_columns": blocks.PROJECT_COLUMNS_SQL,
     "filter_not_null": blocks.FILTER_NOT_NULL_SQL,
     "compare_and": blocks.COMPARE_AND_SQL,
