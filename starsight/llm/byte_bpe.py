@@ -1,6 +1,8 @@
-"""Byte-level BPE by replaying all merges over the distinct words of a slice of the corpus.
+"""Byte-level BPE by replaying all merges over the distinct words of the corpus.
 
-Texts are split into words, and words seen before are looked up. The new words of a slice are
+The words of all texts are counted first. The frequent ones, a table of bounded size, are encoded once
+and sent to all workers. Texts are then split into words, and known words are looked up. Words are
+encoded together: those of the table, or the rare ones that are new in a slice of texts, are
 laid out one after the other, and an inverted index maps each possible merge to the positions
 where its pair of tokens stands. Merges are applied in rank order to all words at once; applying
 one touches only the neighbours of the merged pair, whose new pairs enter the index.
@@ -15,6 +17,7 @@ from __future__ import annotations
 import base64
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -25,11 +28,14 @@ import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsight.llm.batches import id_and_text, slices, with_id
+from starsight.operators.ordering import materialize
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_ENTRIES = 700_000
+#: Pieces that a worker remembers, and how many of them are the corpus's most frequent ones.
+CACHE_ENTRIES, COMMON_PIECES = 700_000, 300_000
 #: Words that share one inverted index.
 WORDS_AT_ONCE = 8_000
 
@@ -55,7 +61,8 @@ def cut_at_blanks(text: str) -> list[str]:
 class Encoder:
     """Encodes texts by a rank table; remembers the pieces it has seen, within a bound."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN,
+                 common: dict[str, bytes] | None = None):
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -68,15 +75,16 @@ class Encoder:
             for token, rank in ranks.items() for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks}
         self.of_byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
-        #: Pieces and their ids: those of late, and those that were known before.
-        self.known: dict[str, bytes] = {}
+        #: Pieces and their ids: those that always stay, those of late, and those known before.
+        self.common = common or {}
+        self.known = dict(self.common)
         self.before: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text."""
         cut = [cut_at_blanks(text) for text in texts]
-        if len(self.known) > CACHE_ENTRIES // 2:
-            self.before, self.known = self.known, {}
+        if len(self.known) > (CACHE_ENTRIES + len(self.common)) // 2:
+            self.before, self.known = self.known, dict(self.common)
         known, before = self.known, self.before
         new = set(filterfalse(known.__contains__, chain.from_iterable(cut)))
         again = new & before.keys()  # what is still in use stays, the rest goes next time
@@ -168,9 +176,50 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: Broadcast, pattern: str) -> Encoder:
+def _encoder(ranks: Broadcast, pattern: str, common: Broadcast | None = None) -> Encoder:
     """One encoder per Python worker and table, which keeps the words of its earlier tasks."""
-    return Encoder(ranks.value, pattern)
+    return Encoder(ranks.value, pattern, common and common.value)
+
+
+def common_pieces(texts: DataFrame, ranks: Broadcast, pattern: str) -> dict[str, bytes]:
+    """The most frequent pieces of all texts with their ids, at most ``COMMON_PIECES``.
+
+    Every task counts its pieces and reports those that repeat. A histogram of the totals tells how
+    often a piece must occur to belong to the table, so that no task ever sorts all pieces.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+        for part in slices(batches):
+            for text in part.column("text").to_pylist():
+                if len(pieces := cut_at_blanks(text)) > 1:  # else it may be a whole text
+                    found.update(pieces)
+            if len(found) > CACHE_ENTRIES:
+                found = Counter({piece: n for piece, n in found.items() if n > 1 and len(piece) <= 64})
+        often = [(piece, n) for piece, n in found.items() if n > 1 and len(piece) <= 64]
+        pieces, times = zip(*often, strict=True) if often else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(times, pa.int64())],
+                                         ["piece", "n"])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(ranks.value, pattern)
+        for batch in batches:
+            ids = encoder.encode(batch.column("piece").to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("piece"), pa.array([x.tobytes() for x in ids])], ["piece", "ids"])
+
+    counts = materialize(texts.select("text").mapInArrow(count, "piece string, n bigint").groupBy(
+        "piece").agg(F.sum("n").alias("n")))
+    size = F.floor(F.log2("n") * 4)
+    least, held = None, 0
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += row["count"]
+        if held > COMMON_PIECES:
+            break
+        least = row["size"]
+    if least is None:
+        return {}
+    return {r.piece: bytes(r.ids) for r in counts.where(size >= least).select("piece").mapInArrow(
+        encode, "piece string, ids binary").collect()}
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
@@ -179,13 +228,16 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
     decode to.
 
     A null or empty text has no ids. Repeated rows are kept, other columns are ignored, an empty
-    table gives an empty result. The rank file is read once on Spark's driver and sent along: it
+    table gives an empty result. Texts are read twice. The rank file is read once on Spark's driver and sent along: it
     holds one line per token, whatever the size of the corpus.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    context = docs.sparkSession.sparkContext
+    ranks = context.broadcast(read_ranks(ranks_path))
+    texts = id_and_text(docs, id_col, text_col)
+    common = context.broadcast(common_pieces(texts, ranks, pattern))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks, pattern)
+        encoder = _encoder(ranks, pattern, common)
         for part in slices(batches):
             ids = encoder.encode(part.column("text").to_pylist())
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
@@ -195,5 +247,5 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
                  pa.array([encoder.decode(x) for x in ids], pa.binary())],
                 [id_col, "ids", "decoded"])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(
+    return texts.mapInArrow(
         encode, with_id(docs, id_col, "ids array<int>, decoded binary"))
