@@ -35,12 +35,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     group of its own.
     """
     ensure_checkpoint_dir(spark)
-    rows = docs.withColumn("row_key", F.struct(
+    key = "row_key" + "_" * max(map(len, docs.columns))  # no column of the table has this name
+    rows = docs.withColumn(key, F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")))
-    surplus = jaccard_join.find_components(rows, id_col="row_key").where(
-        "component_id != row_key").select("row_key")
-    return rows.dropDuplicates(["row_key"]).join(surplus, "row_key", "left_anti").select(
-        docs.columns)
+    surplus = jaccard_join.find_components(rows, id_col=key).where(
+        F.col("component_id") != F.col(key)).select(key)
+    return rows.dropDuplicates([key]).join(surplus, key, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
