@@ -32,7 +32,8 @@ def _of_interest(condition: str) -> Column:
     return F.when(F.col("at").isNotNull(), F.expr(condition))
 
 
-def _append(rows: DataFrame, folder: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def append_rows(rows: DataFrame, folder: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Append the rows of a stream to a folder of Parquet files, each exactly once."""
     return rows.writeStream.outputMode("append").format("parquet").option(
         "checkpointLocation", checkpoint).trigger(**trigger).start(folder)
 
@@ -51,7 +52,7 @@ def start_visits(events: DataFrame, folder: str, checkpoint: str, trigger: dict)
         F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"),
         F.size(F.collect_set("event_id")).cast("bigint").alias("events"),
         F.size(F.collect_set(bought)).cast("bigint").alias("purchases"))
-    return _append(visits.drop("session_window"), folder, checkpoint, trigger)
+    return append_rows(visits.drop("session_window"), folder, checkpoint, trigger)
 
 
 class Dormancy(StatefulProcessor):
@@ -119,7 +120,7 @@ def start_dormant_customers(landing: DataFrame, folder: str, checkpoint: str,
         statefulProcessor=Dormancy(), outputMode="Append", timeMode="EventTime",
         outputStructType="customer_key bigint, last_order_at timestamp_ntz, "
                          "dormant_at timestamp_ntz, orders bigint")
-    return _append(found, folder, checkpoint, trigger)
+    return append_rows(found, folder, checkpoint, trigger)
 
 
 VISITS = ("user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, events bigint, "
