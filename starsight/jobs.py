@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsight.plans import affinity as af
 from starsight.plans import categories as ca
 from starsight.plans import customers as cu
+from starsight.plans import erasure as er
 from starsight.plans import estimates as es
 from starsight.plans import identity as ident
 from starsight.plans import journeys as jo
@@ -497,3 +498,9 @@ def duplicate_customers(spark, folder):
 
 def reconcile_sales_exports(spark, folder):
     return lo.reconcile_sales_exports(_landing(spark, folder))
+
+
+def erase_deleted_customers(spark, folder):
+    return er.erase_deleted_customers(
+        _sales(spark, folder), _customers(spark, folder), _changes(spark, folder),
+        _landing(spark, folder), _loaded(folder, "erased").replace(".", "_"))
