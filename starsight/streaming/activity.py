@@ -1,7 +1,7 @@
-"""What users and customers do over time, told as soon as it is certain: visits that have ended, and
-customers who have stopped ordering.
+"""What users and customers do over time, told as soon as it is certain: visits that have ended,
+first purchases, and customers who have stopped ordering.
 
-Both jobs take rows in the order of their time and append each result once. The watermark is the
+The jobs take rows in the order of their time and append each result once. The watermark is the
 latest time seen so far, so a row older than one of an earlier batch would come too late. State lives
 in Spark's state store and survives restarts.
 """
@@ -123,6 +123,50 @@ def start_dormant_customers(landing: DataFrame, folder: str, checkpoint: str,
     return append_rows(found, folder, checkpoint, trigger)
 
 
+class FirstPurchase(StatefulProcessor):
+    """Passes on the first line of a customer and remembers that it has done so."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.known = handle.getValueState("known", "known boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues
+                        ) -> Iterator[pd.DataFrame]:
+        if self.known.exists():
+            for _ in rows:
+                pass
+            return
+        first = None
+        for part in rows:
+            if first is not None:
+                part = pd.concat([first, part])
+            first = part.sort_values(["first_seen_at", "source_file", "line_no"],
+                                     na_position="first").head(1)
+        self.known.update((True,))
+        yield first[["customer_key", "first_seen_at", "order_number", "order_date"]]
+
+    def close(self) -> None:
+        pass
+
+
+def start_first_purchases(landing: DataFrame, folder: str, checkpoint: str,
+                          trigger: dict) -> StreamingQuery:
+    """Append each customer's first valid web-shop line to ``folder`` when it arrives: the earliest
+    by ``ingested_at``, then the smaller source_file and line_no. It is never rewritten.
+
+    The state holds one flag per customer, so no batch reads what earlier ones have written.
+    """
+    landing.sparkSession.conf.set(STATE_STORE, SETTINGS[STATE_STORE])
+    lines = ld.load_sales_landing(landing).where(F.col("customer_key").isNotNull()).select(
+        "customer_key", F.col("ingested_at").alias("first_seen_at"), "order_number", "order_date",
+        "source_file", "line_no")
+    found = lines.groupBy("customer_key").transformWithStateInPandas(
+        statefulProcessor=FirstPurchase(), outputMode="Append", timeMode="None",
+        outputStructType=FIRST_PURCHASES)
+    return append_rows(found, folder, checkpoint, trigger)
+
+
+FIRST_PURCHASES = ("customer_key bigint, first_seen_at timestamp_ntz, order_number string, "
+                   "order_date date")
 VISITS = ("user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, events bigint, "
           "purchases bigint")
 DORMANT = "customer_key bigint, last_order_at timestamp_ntz, dormant_at timestamp_ntz, orders bigint"

@@ -1,4 +1,4 @@
-"""Versioned and bucketed state tables, and the prefix operator under a hot group."""
+"""Tables with a partition per micro-batch, and the prefix operator under a hot group."""
 
 import tempfile
 
@@ -6,48 +6,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsight.operators.ordering import ordered_prefix
-from starsight.streaming.state import BucketedTable, VersionedTable
+from starsight.streaming.batches import create_batches, read_batches, write_batch
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-def test_versioned_table_skips_a_replayed_batch(spark):
-    table = VersionedTable(tempfile.mkdtemp(prefix="starsight-vt-"), SCHEMA)
-    table.write(spark.createDataFrame([(1, 10)], SCHEMA), 0)
-    table.write(spark.createDataFrame([(1, 99)], SCHEMA), 0)
-    assert _rows(table.version(spark)) == [(1, 10)]
-    table.write(spark.createDataFrame([(1, 11), (2, 20)], SCHEMA), 1)
-    assert _rows(table.version(spark)) == [(1, 11), (2, 20)]
-    assert _rows(table.version(spark, before=1)) == [(1, 10)]
-
-
-def test_bucketed_table_rewrites_only_touched_buckets(spark):
-    table = BucketedTable(tempfile.mkdtemp(prefix="starsight-bt-"), SCHEMA, ["k"], buckets=4)
-    first = spark.createDataFrame([(k, k) for k in range(40)], SCHEMA)
-
-    def replace_with(new):
-        def merge(previous):
-            kept = previous.join(new.select("k"), "k", "left_anti")
-            return kept.unionByName(new)
-        return merge
-
-    table.write(spark, 0, table.all_buckets(), replace_with(first))
-    change = spark.createDataFrame([(3, 300), (41, 41)], SCHEMA)
-    touched = table.touched(change)
-    assert 0 < len(touched) <= 2
-    before = table._paths(spark)
-    table.write(spark, 1, touched, replace_with(change))
-    after = table._paths(spark)
-    assert all(after[b] == before[b] for b in before if b not in touched)
-    want = sorted([(k, k) for k in range(40) if k != 3] + [(3, 300), (41, 41)])
-    assert _rows(table.version(spark)) == want
-    # Replaying batch 1 with other rows changes nothing.
-    table.write(spark, 1, touched, replace_with(spark.createDataFrame([(3, -1)], SCHEMA)))
-    assert _rows(table.version(spark)) == want
+def test_a_repeated_batch_replaces_only_itself(spark):
+    folder = tempfile.mkdtemp(prefix="starsight-batches-")
+    create_batches(spark, folder, SCHEMA)
+    assert read_batches(spark, folder, SCHEMA).count() == 0
+    write_batch(spark.createDataFrame([(1, 10)], SCHEMA), folder, 0)
+    write_batch(spark.createDataFrame([(1, 11), (2, 20)], SCHEMA), folder, 1)
+    write_batch(spark.createDataFrame([(1, 11), (2, 20)], SCHEMA), folder, 1)
+    create_batches(spark, folder, SCHEMA)
+    assert sorted(tuple(r) for r in read_batches(spark, folder, SCHEMA).collect()) == [
+        (1, 10, 0), (1, 11, 1), (2, 20, 1)]
 
 
 def test_prefix_with_one_hot_group_matches_brute_force(spark):
