@@ -3,9 +3,10 @@
 The words of all texts are counted first. The frequent ones, a table of bounded size, are encoded once
 and sent to all workers. Texts are then split into words, and known words are looked up. Words are
 encoded together: those of the table, or the rare ones that are new in a slice of texts, are
-laid out one after the other, and an inverted index maps each possible merge to the positions
-where its pair of tokens stands. Merges are applied in rank order to all words at once; applying
-one touches only the neighbours of the merged pair, whose new pairs enter the index.
+laid out one after the other, and an inverted index lists the positions of each possible merge, in rank
+order. In each step every word takes its first merge of the index, all words at once; this touches
+only the neighbours of the merged pairs, whose new pairs enter the index. A very long word has an
+index of its own, from which it takes all positions of a merge in one step.
 
 Splitting first cuts a text before each single blank that a visible character follows. The split
 pattern always starts a word there, so the pieces can be split and encoded alone; few distinct
@@ -21,7 +22,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, filterfalse
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ from starsight.operators.ordering import materialize
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a worker remembers, and how many of them are the corpus's most frequent ones.
 CACHE_ENTRIES, COMMON_PIECES = 700_000, 300_000
-#: Words that share one inverted index.
-WORDS_AT_ONCE = 8_000
+#: Words that share one inverted index, and the bytes above which a word has its own.
+WORDS_AT_ONCE, LONG_WORD = 8_000, 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -74,7 +75,10 @@ class Encoder:
             ranks[token[:i]] * self.width + ranks[token[i:]]: rank
             for token, rank in ranks.items() for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks}
+        self.pairs = np.array(sorted(self.merges), np.int64)
+        self.merged = np.array([self.merges[pair] for pair in self.pairs.tolist()], np.int64)
         self.of_byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+        self.vocabulary = pa.array(self.tokens, pa.binary())
         #: Pieces and their ids: those that always stay, those of late, and those known before.
         self.common = common or {}
         self.known = dict(self.common)
@@ -109,23 +113,60 @@ class Encoder:
 
     def replay(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as 32-bit integers, merges applied in rank order over all."""
-        whole = [self.ranks.get(word) for word in words]
-        rest = [word for word, rank in zip(words, whole, strict=True) if rank is None]
-        merged = (ids for i in range(0, len(rest), WORDS_AT_ONCE)
-                  for ids in self._merge_all(rest[i:i + WORDS_AT_ONCE]))
-        return [next(merged) if rank is None else rank.to_bytes(4, sys.byteorder)
-                for rank in whole]
+        ids = [self.ranks.get(word) for word in words]
+        ids = [None if rank is None else rank.to_bytes(4, sys.byteorder) for rank in ids]
+        rest = [i for i, found in enumerate(ids) if found is None]
+        short = [i for i in rest if len(words[i]) <= LONG_WORD]
+        for start in range(0, len(short), WORDS_AT_ONCE):
+            some = short[start:start + WORDS_AT_ONCE]
+            for i, found in zip(some, self._merge_all([words[i] for i in some]), strict=True):
+                ids[i] = found
+        for i in rest:
+            if ids[i] is None:
+                ids[i] = self._merge_long(words[i])
+        return ids
+
+    def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair merges into, or -1. Negative tokens merge with nothing."""
+        keys = np.where((left < 0) | (right < 0), -1, left * self.width + right)
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.merged[at], -1)
 
     def _merge_all(self, words: list[bytes]) -> list[bytes]:
-        ends = np.cumsum([len(w) + 1 for w in words])
-        laid = np.frombuffer(b"\0".join(words) + b"\0", np.uint8)
-        first = self.of_byte[laid]
-        first[ends - 1] = -1  # no pair reaches across the end of a word
+        sizes = np.array([len(w) + 1 for w in words])
+        ends = np.cumsum(sizes)
+        symbol = self.of_byte[np.frombuffer(b"\0".join(words) + b"\0", np.uint8)]
+        symbol[ends - 1] = -1  # no pair reaches across the end of a word
+        word = np.repeat(np.arange(len(words)), sizes)
+        before = np.arange(-1, len(symbol) - 1)
+        after = np.minimum(before + 2, len(symbol) - 1)
+        merge_at = self._merge_of(symbol, symbol[after])
+        first = np.empty(len(words), np.int64)
+        # The index: merges in the upper half of each number, their positions in the lower one.
+        at = np.flatnonzero(merge_at >= 0)
+        index = merge_at[at] << 32 | at
+        while len(index):
+            index.sort()
+            at = index & 0xFFFFFFFF
+            first[word[at[::-1]]] = at[::-1]  # the entry that comes first is written last
+            now = at[first[word[at]] == at]
+            gone, left = after[now], before[now]
+            right = after[gone]
+            symbol[now], symbol[gone], merge_at[gone] = merge_at[now], -2, -1
+            after[now], before[right] = right, now
+            touched = np.concatenate([now, left])
+            new = merge_at[touched] = self._merge_of(symbol[touched], symbol[after[touched]])
+            index = np.concatenate([index[merge_at[at] == index >> 32],
+                                    (new << 32 | touched)[new >= 0]])
+        kept = symbol >= 0
+        stops = np.concatenate([[0], np.cumsum(kept)[ends - 1]]) * 4
+        ids, stops = symbol[kept].astype(np.int32).tobytes(), stops.tolist()
+        return [ids[a:b] for a, b in zip(stops, stops[1:], strict=False)]
+
+    def _merge_long(self, word: bytes) -> bytes:
         get, width = self.merges.get, self.width
-        keys = first[:-1] * width + first[1:]
-        keys[(first[:-1] < 0) | (first[1:] < 0)] = -1
-        merge_at = [get(key, -1) for key in keys.tolist()] + [-1]
-        symbol = first.tolist()
+        symbol = [*self.of_byte[np.frombuffer(word, np.uint8)].tolist(), -1]
+        merge_at = [*(get(a * width + b, -1) for a, b in pairwise(symbol)), -1]
         after, before = list(range(1, len(symbol) + 1)), list(range(-1, len(symbol) - 1))
         index: dict[int, list[int]] = {}
         for at, merge in enumerate(merge_at):
@@ -165,14 +206,15 @@ class Encoder:
                     index.setdefault(merge, []).extend(positions[i + 1:])
                     break
         left_over = np.array(symbol, np.int32)
-        kept = left_over >= 0
-        stops = np.concatenate([[0], np.cumsum(kept)[ends - 1]]) * 4
-        ids, stops = left_over[kept].tobytes(), stops.tolist()
-        return [ids[a:b] for a, b in zip(stops, stops[1:], strict=False)]
+        return left_over[left_over >= 0].tobytes()
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that a sequence of ids stands for."""
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def decode(self, ids: list[np.ndarray]) -> pa.Array:
+        """The bytes that each sequence of ids stands for."""
+        ends = np.cumsum([0, *map(len, ids)])
+        tokens = self.vocabulary.take(pa.array(np.concatenate(ids)))
+        _, offsets, data = tokens.buffers()
+        stops = np.frombuffer(offsets, np.int32)[ends]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(stops), data])
 
 
 @lru_cache(maxsize=1)
@@ -244,7 +286,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))),
-                 pa.array([encoder.decode(x) for x in ids], pa.binary())],
+                 encoder.decode(ids)],
                 [id_col, "ids", "decoded"])
 
     return texts.mapInArrow(

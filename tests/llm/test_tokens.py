@@ -123,5 +123,5 @@ def test_words_in_use_stay_known(monkeypatch):
     for i in range(30):
         found = encoder.encode([f"common words q{i}x z{i}y k{i}w"])[0]
         assert found.tolist()[:len(whole)] == whole
-        assert encoder.decode(found).decode() == f"common words q{i}x z{i}y k{i}w"
+        assert encoder.decode([found])[0].as_py().decode() == f"common words q{i}x z{i}y k{i}w"
         assert " words" in encoder.known and len(encoder.known) < 60
