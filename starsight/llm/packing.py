@@ -8,7 +8,8 @@ lengths which that pattern serves lose a little of it. No choice is revised. Pat
 then rounded down, and what is left over is packed best fit, longest first, by the same histogram.
 
 Pieces are numbered within their length, and the plan says which numbers of a length lie in which
-pattern. Every piece thus finds its sequence and its place there alone.
+pattern. Every piece thus finds its sequence and its place there alone. Full pieces need no plan: each
+is a sequence.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ from starsight.llm.batches import id_and_text, slices, with_id
 from starsight.llm.byte_bpe import PATTERN
 from starsight.llm.token_counts import shown_bytes
 
-SALTS = 64
+#: Pieces of one length that are numbered together; the number of such groups grows with the corpus.
+GROUP_PIECES = 100_000
 
 
 def load_tokenizer(definition: str) -> tiktoken.Encoding:
@@ -265,32 +267,46 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     tokenizing, so texts are read once.
     """
     pieces = cut_into_pieces(docs, tokenizer_path, capacity, end_id, id_col, text_col,
-                             with_ids).withColumn(
-        "salt", F.pmod(F.xxhash64(id_col, "piece"), F.lit(SALTS)).cast("int")).checkpoint()
-    groups = pieces.groupBy("length", "salt").count().collect()  # at most capacity * SALTS rows
-    histogram: Counter[int] = Counter()
-    before = np.zeros((capacity + 1, SALTS), np.int64)
-    for length, salt, count in sorted(groups):
-        before[length, salt] = histogram[length]
-        histogram[length] += count
-    places = docs.sparkSession.sparkContext.broadcast(
-        (before, Places(plan_sequences(histogram, capacity))))
-
-    order = Window.partitionBy("length", "salt").orderBy(id_col, "piece", "ids_crc32")
-    numbered = pieces.withColumn("number", F.row_number().over(order).cast("bigint") - 1)
-    kept = [c for c in pieces.columns if c != "salt"]
+                             with_ids).checkpoint()
+    # Negative numbers, which no planned sequence has; the checkpoint keeps them stable.
+    full = pieces.where(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+        F.lit(0).cast("bigint").alias("offset"))
+    short, histogram = number_pieces(pieces.where(F.col("length") < capacity),
+                                     [id_col, "piece", "ids_crc32"])
+    places = docs.sparkSession.sparkContext.broadcast(Places(plan_sequences(histogram, capacity)))
+    kept, names = pieces.columns, full.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, table = places.value
         for batch in batches:
-            length, salt, number = (batch.column(c).to_numpy() for c in
-                                    ("length", "salt", "number"))
-            found = table.find(length, number + before[length, salt])
+            found = places.value.find(*(batch.column(c).to_numpy() for c in ("length", "number")))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), *map(pa.array, found)],
-                [*kept, "sequence_id", "offset"])
+                [*(batch.column(c) for c in kept), *map(pa.array, found)], names)
 
-    schema = with_id(docs, id_col, ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name in kept[1:]]
-        + ["sequence_id bigint", "offset bigint"]))
-    return numbered.mapInArrow(place, schema)
+    return short.mapInArrow(place, full.schema).unionByName(full)
+
+
+def number_pieces(pieces: DataFrame, keys: list[str],
+                  together: int = GROUP_PIECES) -> tuple[DataFrame, dict[int, int]]:
+    """The pieces with their ``number`` from 0 among those of their ``length``, in any order, and how
+    many there are of each length.
+
+    A length of many pieces is numbered in groups of about ``together``. Only the sizes of the groups
+    reach Spark's driver.
+    """
+    spark = pieces.sparkSession
+    histogram = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
+    groups = spark.createDataFrame([(n, -(-k // together)) for n, k in histogram.items()],
+                                   "length bigint, groups bigint")
+    dealt = pieces.join(F.broadcast(groups), "length").withColumn(
+        "group", F.pmod(F.xxhash64(*keys), "groups"))
+    before, total = [], Counter()
+    for length, group, count in sorted(dealt.groupBy("length", "group").count().collect()):
+        before.append((length, group, total[length]))
+        total[length] += count
+    starts = spark.createDataFrame(before, "length bigint, group bigint, before bigint")
+    order = Window.partitionBy("length", "group").orderBy(*keys)
+    numbered = dealt.withColumn("place", F.row_number().over(order)).join(
+        starts, ["length", "group"])
+    return numbered.select(*pieces.columns, (F.col("before") + F.col("place") - 1).alias("number")
+                           ), histogram

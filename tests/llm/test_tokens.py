@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starsight.llm import byte_bpe, packing, token_counts
@@ -32,7 +33,7 @@ def test_byte_ids_equal_the_library():
     encoder = byte_bpe.Encoder(ranks)
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert ids.tolist() == library.encode_ordinary(text)
-        assert encoder.decode(ids) == text.encode()
+        assert encoder.decode([ids])[0].as_py() == text.encode()
 
 
 def test_merge_that_opens_a_lower_merge():
@@ -105,6 +106,16 @@ def test_plan_of_no_pieces_and_of_full_pieces():
     assert packing.plan_sequences({1024: 7}, 1024) == [(((1024, 1),), 7)]
 
 
+def test_pieces_are_numbered_within_their_length(spark):
+    pieces = spark.range(5000).select("id", (F.col("id") % 7 % 3).alias("length"))
+    numbered, histogram = packing.number_pieces(pieces, ["id"], together=300)
+    found = defaultdict(list)
+    for row in numbered.collect():
+        found[row.length].append(row.number)
+    assert {n: len(numbers) for n, numbers in found.items()} == histogram
+    assert all(sorted(numbers) == list(range(len(numbers))) for numbers in found.values())
+
+
 def test_long_white_space():
     """Blanks and line ends beyond what a backtracking pattern search can take."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
