@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import bisect
 import json
+import math
 import re
 import zlib
 from collections import Counter
@@ -35,8 +36,8 @@ from starsight.llm.batches import id_and_text, slices, with_id
 from starsight.llm.byte_bpe import PATTERN
 from starsight.llm.token_counts import shown_bytes
 
-#: Pieces of one length that are numbered together; the number of such groups grows with the corpus.
-GROUP_PIECES = 100_000
+#: Pieces of one length that are numbered together in a small corpus.
+GROUP_PIECES = 500
 
 
 def load_tokenizer(definition: str) -> tiktoken.Encoding:
@@ -287,15 +288,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
 
 
 def number_pieces(pieces: DataFrame, keys: list[str],
-                  together: int = GROUP_PIECES) -> tuple[DataFrame, dict[int, int]]:
+                  least: int = GROUP_PIECES) -> tuple[DataFrame, dict[int, int]]:
     """The pieces with their ``number`` from 0 among those of their ``length``, in any order, and how
     many there are of each length.
 
-    A length of many pieces is numbered in groups of about ``together``. Only the sizes of the groups
-    reach Spark's driver.
+    A length of many pieces is numbered in groups. Their size is ``least`` and the square root of the
+    number of all pieces, so the groups and their number grow alike. Only the sizes of the groups reach
+    Spark's driver.
     """
     spark = pieces.sparkSession
     histogram = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
+    together = least + math.isqrt(sum(histogram.values()))
     groups = spark.createDataFrame([(n, -(-k // together)) for n, k in histogram.items()],
                                    "length bigint, groups bigint")
     dealt = pieces.join(F.broadcast(groups), "length").withColumn(

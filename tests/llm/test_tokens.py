@@ -108,7 +108,7 @@ def test_plan_of_no_pieces_and_of_full_pieces():
 
 def test_pieces_are_numbered_within_their_length(spark):
     pieces = spark.range(5000).select("id", (F.col("id") % 7 % 3).alias("length"))
-    numbered, histogram = packing.number_pieces(pieces, ["id"], together=300)
+    numbered, histogram = packing.number_pieces(pieces, ["id"], least=300)
     found = defaultdict(list)
     for row in numbered.collect():
         found[row.length].append(row.number)
