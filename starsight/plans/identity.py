@@ -51,30 +51,39 @@ def plain_name(name: pd.Series) -> pd.Series:
     return name.map(plain, na_action="ignore")
 
 
-def duplicate_customers(customers: DataFrame) -> DataFrame:
-    """Customer keys that belong to a person with several keys: same birthdate, and names at most one
-    edit apart, directly or through other keys.
+def name_links(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between the keys of ``rows`` whose names are equal or one edit apart.
+
+    ``names`` has one ``key`` for each name and birthdate in ``rows``. Two names one edit apart become
+    equal when at most one character is left out of each. Names meet on such a shortened form and the
+    birthdate, so only near names are ever compared.
 
-    Two names one edit apart become equal when at most one character is left out of each. Names meet
-    on such a shortened form and the birthdate, so only near names are ever compared.
+    Every name has as many forms as characters, which Spark's size estimate does not know of. The
+    merge hints keep it from sending the whole table of forms to every worker.
     """
-    known = customers.where("first_name is not null and last_name is not null "
-                            "and birthdate is not null")
-    rows = materialize(known.select("customer_key", "birthdate", plain_name(F.concat_ws(
-        " ", "first_name", "last_name")).alias("name")).distinct())
-    # One key stands for all rows of equal name and birthdate.
-    names = materialize(rows.groupBy("birthdate", "name").agg(F.min("customer_key").alias("key")))
-    same = rows.join(names, ["birthdate", "name"]).select(F.col("customer_key").alias("a"),
-                                                          F.col("key").alias("b"))
+    same = rows.join(names.hint("merge"), ["birthdate", "name"]).select(
+        F.col("customer_key").alias("a"), F.col("key").alias("b"))
     shorter = F.transform(F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1))), lambda i: F.concat(
         F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name"))))
     forms = names.select("birthdate", "name", "key", F.explode(F.array_distinct(F.concat(
         F.array("name"), shorter))).alias("form"))
     other = forms.select("birthdate", "form", F.col("name").alias("name_b"), F.col("key").alias("b"))
-    near = forms.join(other, ["birthdate", "form"]).where(
+    near = forms.join(other.hint("merge"), ["birthdate", "form"]).where(
         (F.col("name") < F.col("name_b")) & (F.levenshtein("name", "name_b") <= 1)).select(
         F.col("key").alias("a"), "b")
-    persons = materialize(connected_components(same.union(near).where("a != b")))
+    return same.union(near).where("a != b")
+
+
+def duplicate_customers(customers: DataFrame) -> DataFrame:
+    """Customer keys that belong to a person with several keys: same birthdate, and names at most one
+    edit apart, directly or through other keys."""
+    known = customers.where("first_name is not null and last_name is not null "
+                            "and birthdate is not null")
+    rows = materialize(known.select("customer_key", "birthdate", plain_name(F.concat_ws(
+        " ", "first_name", "last_name")).alias("name")).distinct())
+    # One key stands for all rows of equal name and birthdate.
+    names = materialize(rows.groupBy("birthdate", "name").agg(F.min("customer_key").alias("key")))
+    persons = materialize(connected_components(materialize(name_links(rows, names))))
     sizes = persons.groupBy("root").agg(F.count("*").alias("key_count"))
     return persons.join(sizes, "root").select(
         F.col("node").alias("customer_key"), F.col("root").alias("person_key"), "key_count")

@@ -148,3 +148,12 @@ def test_duplicate_customers(spark):
     found = identity.duplicate_customers(spark.createDataFrame(rows, schemas.CUSTOMERS)).collect()
     assert {tuple(r) for r in found} == {
         *((k, 1, 5) for k in range(1, 6)), (8, 8, 2), (9, 8, 2), (11, 11, 2), (12, 11, 2)}
+
+
+def test_name_forms_are_not_sent_to_every_worker(spark):
+    rows = spark.createDataFrame([(1, DAY, "ann lee"), (2, DAY, "anne lee"), (3, DAY, "bo")],
+                                 "customer_key long, birthdate date, name string")
+    links = identity.name_links(rows, rows.withColumnRenamed("customer_key", "key"))
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+    plan = links._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
