@@ -108,6 +108,15 @@ def test_recommendations_are_new_and_ten_per_customer(spark, data_dir):
     assert per <= 10
 
 
+def test_recommendations_take_keys_beyond_the_int_range(spark):
+    shift = 10 ** 12
+    rows = [(f"O{c}", shift + p, shift * c, None, None, None, 5, 1, 5)
+            for c in range(1, 7) for p in range(6) if p != c - 1]
+    found = models.product_recommendations(spark.createDataFrame(rows, schemas.SALES)).collect()
+    assert {(r.customer_key, r.rank, r.product_key) for r in found} == {
+        (shift * c, 1, shift + c - 1) for c in range(1, 7)}
+
+
 def test_clusters_cover_every_buyer(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     clusters = jobs.customer_clusters(spark, folder)
