@@ -6,7 +6,7 @@ All of it starts from sets, so repeated lines and products listed twice have no
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,24 +22,37 @@ SKETCH_BITS = 14
 
 def frequent_product_sets(sales: DataFrame, min_together: int = 3) -> DataFrame:
     """Sets of three or four products that at least ``min_together`` baskets hold, with support and
-    lift: how much more often the set occurs than if its products were bought independently."""
+    lift: how much more often the set occurs than if its products were bought independently.
+
+    Sets grow by one product at a time. Two frequent sets of a basket that differ in their last
+    product only make a longer one, as every part of a frequent set is frequent too. All steps are
+    joins and counts spread over the baskets and sets, so no task holds more than its share.
+    """
     items = materialize(baskets(sales))
-    held = items.groupBy("order_number").agg(F.collect_list("product_key").alias("items"))
     n = items.select("order_number").distinct().count()
-    counts = items.groupBy("product_key").agg(F.count("*").alias("n"))
-    # Half a basket less, so that rounding cannot raise the least number of baskets.
-    found = FPGrowth(minSupport=(min_together - 0.5) / max(n, 1)).fit(held).freqItemsets
-    sets = found.where(F.size("items").isin(3, 4) & (F.col("freq") >= min_together)).select(
-        F.array_sort("items").alias("items"), F.col("freq").alias("together"))
+    counts = materialize(items.groupBy("product_key").agg(F.count("*").alias("n")))
+    names = [f"product_{c}" for c in "abcd"]
+    held = items.join(counts.where(F.col("n") >= min_together), "product_key").select(
+        "order_number", F.col("product_key").alias("product_a"))
+    found = []
+    for size in (2, 3, 4):
+        same, last, new = names[:size - 2], names[size - 2], names[size - 1]
+        longer = materialize(held.join(held.withColumnRenamed(last, new).hint("merge"), [
+            "order_number", *same]).where(F.col(last) < F.col(new)))
+        frequent = longer.groupBy(*names[:size]).agg(F.count("*").alias("together")).where(
+            F.col("together") >= min_together)
+        if size > 2:
+            frequent = materialize(frequent)
+            found.append(frequent)
+        if size < 4:
+            held = materialize(longer.join(frequent.drop("together"), names[:size], "left_semi"))
+    sets = found[0].unionByName(found[1], allowMissingColumns=True)
     lift = F.col("together") / F.lit(float(max(n, 1)))
-    for i, name in enumerate("abcd"):
-        single = counts.select(F.col("product_key").alias(f"product_{name}"),
-                               (F.col("n") / n).alias(f"share_{name}"))
-        sets = sets.withColumn(f"product_{name}", F.get("items", F.lit(i))).join(
-            single, f"product_{name}", "left")
+    for name in names:
+        single = counts.select(F.col("product_key").alias(name), (F.col("n") / n).alias(f"share_{name}"))
+        sets = sets.join(single, name, "left")
         lift = lift / F.coalesce(f"share_{name}", F.lit(1.0))
-    return sets.select(*(f"product_{c}" for c in "abcd"), "together",
-                       (F.col("together") / n).alias("support"), lift.alias("lift"))
+    return sets.select(*names, "together", (F.col("together") / n).alias("support"), lift.alias("lift"))
 
 
 def product_communities(sales: DataFrame) -> DataFrame:
