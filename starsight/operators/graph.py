@@ -31,7 +31,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     norm = (edges.join(out_weight, "src")
             .select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"))
             .checkpoint())
-    nodes = out_weight.select(F.col("src").alias("node"))
+    # Each iteration reads the nodes, which must not be derived from the edges every time.
+    nodes = out_weight.select(F.col("src").alias("node")).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("product_key"), F.lit(0.0).alias("rank"))

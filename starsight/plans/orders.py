@@ -102,7 +102,7 @@ def copurchase_product_rank(sales: DataFrame, damping: float = 0.85,
     Returns ``product_key``, ``rank`` (summing to 1), ``degree`` (neighbours) and ``position``
     (rank descending, then key ascending).
     """
-    pairs = basket_pairs(materialize(baskets(sales)))
+    pairs = materialize(basket_pairs(materialize(baskets(sales))))
     edges = pairs.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"),
                          F.col("together").cast("double").alias("weight")).unionByName(
         pairs.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"),

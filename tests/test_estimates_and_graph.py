@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsight import jobs
+from starsight.operators.graph import weighted_pagerank
 from starsight.operators.ordering import exact_median, ordered_prefix
 from starsight.plans import estimates, orders
 
@@ -158,3 +159,21 @@ def test_market_basket_pruning_keeps_all_pairs(spark, folder):
     full = {(r.product_a, r.product_b): r.together
             for r in orders.basket_pairs(orders.baskets(sales)).where("together >= 2").collect()}
     assert pruned == full
+
+
+def test_pagerank_reads_the_edges_a_fixed_number_of_times(spark):
+    def reads(damping):
+        seen = spark.sparkContext.accumulator(0)
+
+        @F.udf("long")
+        def counted(node):
+            seen.add(1)
+            return node
+
+        links = [(a, b, 1.0) for a, b in ((1, 2), (2, 1), (2, 3), (3, 2), (3, 4), (4, 3))]
+        edges = spark.createDataFrame(links, "src long, dst long, weight double").withColumn(
+            "src", counted("src"))
+        weighted_pagerank(edges, damping, 1e-6).collect()
+        return seen.value
+
+    assert reads(0.1) == reads(0.85)
