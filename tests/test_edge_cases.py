@@ -197,3 +197,17 @@ def test_lifetime_uses_dimension_key(spark, star):
     keys = {r.customer_key for r in cu.customer_lifetime(sales, customers).collect()}
     assert 99 not in keys and None in keys
     assert F is not None
+
+
+def test_rollup_counts_buyers_once_per_level(spark):
+    """Sales made up for the test: buyer 1 returns within a year and in a later one."""
+    rows = [(d, c, 10, 1) for d, c in [("2020-01-05", 1), ("2020-01-06", 1), ("2020-03-01", 1), ("2021-02-01", 1),
+                                       ("2020-03-02", 2), ("2020-03-03", None), (None, 3)]]
+    sales = spark.createDataFrame(rows, "order_date string, customer_key long, sales_amount int, quantity short"
+                                  ).withColumn("order_date", F.col("order_date").cast("date"))
+    found = tr.monthly_sales_rollup(sales)
+    assert {tuple(r) for r in found.collect()} == {
+        ("month", 2020, 1, 20, 1, 2), ("month", 2020, 3, 30, 2, 3), ("month", 2021, 2, 10, 1, 1),
+        ("year", 2020, None, 50, 2, 5), ("year", 2021, None, 10, 1, 1), ("all", None, None, 60, 2, 6)}
+    # A distinct count after the rollup would hold each buyer's months once for every level.
+    assert "distinct" not in found._jdf.queryExecution().analyzed().toString()
