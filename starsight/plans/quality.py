@@ -42,8 +42,11 @@ def orphan_sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def duplicate_sales_rows(sales: DataFrame) -> DataFrame:
-    """Sets of fact rows equal in all nine columns (NULL equal to NULL) with more than one row."""
-    return (sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Sets of fact rows equal in all nine columns (NULL equal to NULL) with more than one row.
+
+    Nearly all rows differ, so counting them before the shuffle would only fill memory with them.
+    """
+    return (sales.repartition(*SALES_COLUMNS).groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

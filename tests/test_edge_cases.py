@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsight.functions import columns as C
 from starsight.plans import customers as cu
 from starsight.plans import products as pr
+from starsight.plans import quality as qa
 from starsight.plans import trends as tr
 from starsight.sources import schemas
 
@@ -211,3 +212,12 @@ def test_rollup_counts_buyers_once_per_level(spark):
         ("year", 2020, None, 50, 2, 5), ("year", 2021, None, 10, 1, 1), ("all", None, None, 60, 2, 6)}
     # A distinct count after the rollup would hold each buyer's months once for every level.
     assert "distinct" not in found._jdf.queryExecution().analyzed().toString()
+
+
+def test_copies_are_counted_after_the_shuffle(spark, star):
+    """Before it, a task would keep every line of a file in memory, as nearly all differ."""
+    sales = star[0]
+    found = qa.duplicate_sales_rows(sales.union(sales.limit(1)))
+    assert [r.copies for r in found.collect()] == [2]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
