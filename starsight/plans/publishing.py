@@ -16,6 +16,9 @@ from starsight.plans import trends as tr
 from starsight.sinks import publish_table
 from starsight.sources.tables import Star
 
+#: Parts into which the lines of a year are dealt before they are written.
+SHARES = 32
+
 
 def enriched_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every sale line with every matching product row and customer row (NULLs when none):
@@ -38,8 +41,14 @@ def enriched_sales(sales: DataFrame, products: DataFrame, customers: DataFrame)
 
 def sales_enriched(star: Star, table: str = "gold.sales_enriched",
                    base: str | None = None) -> DataFrame:
-    """Publish :func:`enriched_sales` as a table partitioned by order year and return it."""
+    """Publish :func:`enriched_sales` as a table partitioned by order year and return it.
+
+    Spark sorts the rows of a task by year before writing them. The joins make each line several
+    times wider, so the rows are dealt out again first, into parts of bounded size within each year.
+    """
     df = enriched_sales(star.sales, star.products, star.customers)
+    df = (df.withColumn("_share", F.pmod(F.xxhash64("order_number"), F.lit(SHARES)))
+          .hint("rebalance", "order_year", "_share").drop("_share"))
     return publish_table(df, table, base, partition_by=["order_year"])
 
 

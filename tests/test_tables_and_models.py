@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsight import jobs
 from starsight.functions import columns as C
-from starsight.plans import models
+from starsight.plans import models, publishing
 from starsight.sinks import publish_table
 from starsight.sources import schemas, tables
 
@@ -65,6 +65,19 @@ def test_refresh_writes_twelve_reports(spark, data_dir):
     assert out["sales_by_year"] == direct
 
 
+def test_enriched_sales_are_dealt_out_before_they_are_written(spark, data_dir, monkeypatch):
+    """A task sorts what it writes by year, so it must not get a whole piece of a file, widened."""
+    written = []
+    monkeypatch.setattr(publishing, "publish_table", lambda df, *_, **__: written.append(df) or df)
+    star = tables.read_star(spark, os.path.join(data_dir, "sf0.001"))
+    found = publishing.sales_enriched(star)
+    plain = publishing.enriched_sales(star.sales, star.products, star.customers)
+    assert found.columns == plain.columns
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RebalancePartitions") < plan.index("Join")
+
+
 def test_churn_scores_rank_held_out_year(spark, data_dir):
     """Trained two years back and scored one year back, the churn score ranks who did not
     buy in the last year better than chance."""
