@@ -78,6 +78,23 @@ def test_enriched_sales_are_dealt_out_before_they_are_written(spark, data_dir, m
     assert plan.index("RebalancePartitions") < plan.index("Join")
 
 
+def test_features_count_orders_and_months_without_copying_lines(spark):
+    day = datetime.date
+    rows = [("A", 1, 7, day(2024, 1, 31), None, None, 5, 1, 5),
+            ("A", 2, 7, day(2024, 2, 1), None, None, None, 1, 5),  # one order in two months
+            ("B", 1, 7, day(2024, 2, 9), None, None, 10, 1, 10),
+            ("C", 1, 7, day(2024, 4, 1), None, None, 99, 1, 99),  # after the day of the features
+            ("B", 1, 8, day(2024, 3, 1), None, None, None, 1, 5),
+            ("D", 1, None, day(2024, 3, 1), None, None, 3, 1, 3),
+            ("E", 1, 8, None, None, None, 3, 1, 3)]
+    found = models.customer_features(spark.createDataFrame(rows, schemas.SALES),
+                                     F.lit(day(2024, 3, 1)))
+    assert {tuple(r) for r in found.select("customer_key", *models.FEATURES).collect()} == {
+        (7, 21.0, 2.0, 15.0, 30.0, 7.5, 2.0), (8, 0.0, 1.0, 0.0, 0.0, 0.0, 1.0)}
+    # Spark counts several distinct columns by copying each line for every one of them.
+    assert "Expand" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_churn_scores_rank_held_out_year(spark, data_dir):
     """Trained two years back and scored one year back, the churn score ranks who did not
     buy in the last year better than chance."""
