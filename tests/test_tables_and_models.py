@@ -95,6 +95,21 @@ def test_features_count_orders_and_months_without_copying_lines(spark):
     assert "Expand" not in found._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_training_rows_count_orders_and_months_without_copying_lines(spark, monkeypatch):
+    day = datetime.date
+    rows = [("A", 1, 7, day(2023, 1, 31), None, None, 5, 1, 5),
+            ("A", 2, 7, day(2023, 2, 1), None, None, 7, 1, 7),
+            ("B", 1, 8, day(2023, 3, 1), None, None, 4, 1, 4),
+            ("C", 1, 7, day(2024, 3, 1), None, None, 9, 1, 9)]
+    built = []
+    monkeypatch.setattr(models, "materialize", lambda df: built.append(df) or df)
+    found = models.training_frame(spark.createDataFrame(rows, schemas.SALES))
+    assert {tuple(r) for r in found.select("customer_key", "frequency", "active_months", "monetary",
+                                           "future_spend", "churned").collect()} == {
+        (7, 1.0, 2.0, 12.0, 9.0, 0.0), (8, 1.0, 1.0, 4.0, 0.0, 1.0)}
+    assert "Expand" not in built[0]._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_churn_scores_rank_held_out_year(spark, data_dir):
     """Trained two years back and scored one year back, the churn score ranks who did not
     buy in the last year better than chance."""
