@@ -3,6 +3,7 @@
 import datetime
 import decimal
 import os
+import re
 import tempfile
 
 import pytest
@@ -95,6 +96,20 @@ def test_features_count_orders_and_months_without_copying_lines(spark):
     assert "Expand" not in found._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_orders_are_counted_in_more_parts_the_more_lines_there_are(spark, monkeypatch):
+    day = datetime.date
+    rows = [(f"O{n // 2}", n, n % 4 // 2, day(2022 + n % 3, 1 + n % 12, 5), None, None, 2, 1, 2)
+            for n in range(240)]
+    monkeypatch.setattr(models, "LINES_PER_PART", 2, raising=False)
+    found = models.customer_features(spark.createDataFrame(rows, schemas.SALES),
+                                     F.lit(day(2024, 12, 31)))
+    assert "hashpartitioning(customer_key, order_number, 120)" in re.sub(
+        r"#\d+L?", "", found._jdf.queryExecution().executedPlan().toString())
+    got = {r.customer_key: (r.frequency, r.monetary, r.active_months) for r in found.collect()}
+    assert got == {c: (60.0, 240.0, float(len({(r[3].year, r[3].month) for r in rows if r[2] == c})))
+                   for c in (0, 1)}
+
+
 def test_training_rows_count_orders_and_months_without_copying_lines(spark, monkeypatch):
     day = datetime.date
     rows = [("A", 1, 7, day(2023, 1, 31), None, None, 5, 1, 5),
